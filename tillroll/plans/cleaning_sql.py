@@ -151,9 +151,10 @@ loaded_transactions AS (
 """
 
 
-def with_cleaning(select: str) -> str:
-    """A full statement: the cleaning CTEs followed by ``select``."""
-    return f"WITH {CLEANING_CTES.strip()}\n{select}"
+def with_cleaning(select: str, extra_ctes: str = "") -> str:
+    """A full statement: the cleaning CTEs, any ``extra_ctes``, then ``select``."""
+    extra = f",\n{extra_ctes.strip()}" if extra_ctes.strip() else ""
+    return f"WITH {CLEANING_CTES.strip()}{extra}\n{select}"
 
 
 CLEAN_CUSTOMERS_SQL = with_cleaning("SELECT customer_id, name, email FROM clean_customers")

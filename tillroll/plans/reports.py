@@ -227,8 +227,8 @@ def orphan_transactions(clean_tx: DataFrame, customers: DataFrame, products: Dat
         .when(~cust_ok, F.lit("unknown_customer"))
         .when(~prod_ok, F.lit("unknown_product"))
     )
-    return flagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop(
-        "customer_id_found", "product_id_found"
+    return flagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        *clean_tx.columns, "reason"
     )
 
 
