@@ -326,3 +326,28 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.required_column_nulls(_tables(spark, data_dir))
+
+
+# ------------------------------------------------------------------ incremental load
+
+
+def incremental_transaction_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the feed in two scheduled runs (first half of the arrival days, then the rest).
+
+    A third run finds nothing new and leaves the table unchanged.
+    """
+    from tillroll.streaming.incremental import IncrementalLoader, arrival_day
+
+    raw_c, raw_p, raw_t = _raw(spark, data_dir)
+    tables = CleanTables.from_raw(raw_c, raw_p, raw_t)
+    store = TableStore(spark, run_folder(spark, "incremental_transaction_load"))
+    store.replace("dim_customers", tables.customers.select("customer_id"))
+    store.replace("dim_products", tables.products.select("product_id"))
+    customers, products = store.read("dim_customers"), store.read("dim_products")
+    middle = raw_t.select(F.percentile_approx(F.unix_date(arrival_day()), 0.5).alias("d")).first()["d"]
+    loader = IncrementalLoader(spark, store)
+    if middle is not None:
+        loader.run(raw_t, customers, products, until_day=_dt.date(1970, 1, 1) + _dt.timedelta(days=int(middle)))
+    loader.run(raw_t, customers, products)
+    loader.run(raw_t, customers, products)
+    return loader.transactions()

@@ -33,9 +33,13 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("path", T.StringType(), False),
         T.StructField("published_at", T.TimestampType(), False),
         T.StructField("tag", T.StringType(), True),
+        T.StructField("mode", T.StringType(), True),
     ]
 )
 
+REPLACE = "replace"
+APPEND = "append"
+
 
 def new_version() -> str:
     """Version ids sort in creation order: nanosecond clock, then a random suffix."""
@@ -66,6 +70,10 @@ class TableStore:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return m.where(F.col("table_name") == table).orderBy("version")
 
+    def last_tag(self, table: str) -> str | None:
+        row = self.current(table)
+        return None if row is None else row["tag"]
+
     def current(self, table: str, tag_below: str | None = None) -> Mapping | None:
         """Manifest row of the current version (optionally the latest with ``tag < tag_below``)."""
         m = self._manifest()
@@ -80,23 +88,37 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
+    def paths(self, table: str) -> list[str]:
+        """Folders making up the current content: the last full version plus later appends."""
+        m = self._manifest()
+        rows = [] if m is None else m.where(F.col("table_name") == table).orderBy("version").collect()
+        base: list[str] = []
+        parts: dict[str, str] = {}
+        for r in rows:
+            if (r["mode"] or REPLACE) == REPLACE:
+                base, parts = [r["path"]], {}
+            else:
+                # A re-published part with the same tag supersedes the earlier one.
+                parts[r["tag"] if r["tag"] is not None else r["version"]] = r["path"]
+        return base + list(parts.values())
+
     def read(self, table: str) -> DataFrame:
-        row = self.current(table)
-        if row is None:
+        paths = self.paths(table)
+        if not paths:
             raise KeyError(f"table {table!r} has no published version under {self.root}")
-        return self.spark.read.parquet(row["path"])
+        return self.spark.read.parquet(*paths)
 
-    def stage(self, table: str, df: DataFrame) -> dict:
-        """Writes ``df`` as a new, not yet published version of ``table``."""
+    def stage(self, table: str, df: DataFrame, mode: str = REPLACE) -> dict:
+        """Writes ``df`` as a new, not yet published version (or appended part) of ``table``."""
         version = new_version()
         path = f"{self.root}/{table}/v={version}"
         df.write.mode("errorifexists").parquet(path)
-        return {"table_name": table, "version": version, "path": path}
+        return {"table_name": table, "version": version, "path": path, "mode": mode}
 
     def publish(self, staged: list[dict], tag: str | None = None) -> None:
         """Makes staged versions current, all of them in one manifest append."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(s["table_name"], s["version"], s["path"], now, tag) for s in staged]
+        rows = [(s["table_name"], s["version"], s["path"], now, tag, s.get("mode", REPLACE)) for s in staged]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.manifest_path
         )
@@ -107,6 +129,12 @@ class TableStore:
         self.publish([staged], tag)
         return staged
 
+    def append(self, table: str, df: DataFrame, tag: str | None = None) -> dict:
+        """Adds the rows of ``df`` to ``table`` without rewriting what is stored."""
+        staged = self.stage(table, df, APPEND)
+        self.publish([staged], tag)
+        return staged
+
     def create_if_absent(self, table: str, schema: T.StructType) -> bool:
         """Publishes an empty version with ``schema`` when ``table`` has none yet."""
         if self.exists(table):
