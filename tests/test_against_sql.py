@@ -6,7 +6,8 @@ import pytest
 
 from tests.compare import same_rows
 from tillroll import jobs
-from tillroll.plans import cleaning_sql, profiling_sql, quarantine_sql, reports_sql, revenue_sql
+from tillroll.plans import cleaning_sql, exports_sql, profiling_sql, quarantine_sql, reports_sql, revenue_sql
+from tillroll.streaming import feed_sql
 
 CASES = {
     "clean_customers": (jobs.clean_customers, cleaning_sql.CLEAN_CUSTOMERS_SQL),
@@ -73,6 +74,12 @@ CASES = {
     "rejected_rows_quarantine": (jobs.rejected_rows_quarantine, quarantine_sql.REJECTED_ROWS_QUARANTINE_SQL),
     "stage_row_counts": (jobs.stage_row_counts, quarantine_sql.STAGE_ROW_COUNTS_SQL),
     "required_column_nulls": (jobs.required_column_nulls, quarantine_sql.REQUIRED_COLUMN_NULLS_SQL),
+    "raw_csv_ingest": (jobs.raw_csv_ingest, exports_sql.RAW_CSV_INGEST_SQL),
+    "export_loaded_transactions_csv": (
+        jobs.export_loaded_transactions_csv,
+        exports_sql.EXPORT_LOADED_TRANSACTIONS_CSV_SQL,
+    ),
+    "incremental_transaction_load": (jobs.incremental_transaction_load, feed_sql.INCREMENTAL_TRANSACTION_LOAD_SQL),
 }
 
 

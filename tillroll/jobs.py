@@ -351,3 +351,44 @@ def incremental_transaction_load(spark: SparkSession, data_dir: str) -> DataFram
     loader.run(raw_t, customers, products)
     loader.run(raw_t, customers, products)
     return loader.transactions()
+
+
+# ------------------------------------------------------------------ CSV, synthetic data, segments
+
+
+def raw_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trip of the raw transaction export through headered CSV."""
+    from tillroll.sources.csv import read_csv_text, write_csv
+
+    path = f"{run_folder(spark, 'raw_csv_ingest')}/raw_transactions_csv"
+    raw = read_raw(spark, data_dir, RAW_TRANSACTIONS)
+    write_csv(raw, path)
+    return read_csv_text(spark, path, raw.columns)
+
+
+def export_loaded_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.sources.csv import read_csv_text, write_csv
+
+    path = f"{run_folder(spark, 'export_loaded_transactions_csv')}/transactions_csv"
+    loaded = _tables(spark, data_dir).loaded_out()
+    write_csv(loaded, path)
+    return read_csv_text(spark, path, loaded.columns)
+
+
+def generate_dirty_test_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generates exports as large as the given ones, writes them, and profiles their defects."""
+    from tillroll.plans.synth import generate_exports
+
+    sizes = [read_raw(spark, data_dir, n).count() for n in (RAW_CUSTOMERS, RAW_PRODUCTS, RAW_TRANSACTIONS)]
+    base_transactions = max(1, int(sizes[2] / 1.08))
+    out = run_folder(spark, "generate_dirty_test_data")
+    for name, df in generate_exports(spark, sizes[0], sizes[1], base_transactions).items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+    return profiling.raw_quality_profile(*_raw(spark, out))
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.plans.segments import rfm_segments
+
+    t = _tables(spark, data_dir)
+    return rfm_segments(t.customers_out(), t.loaded_out())
