@@ -22,3 +22,20 @@ def round_cents(c: Column | str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     return F.round(c.cast("decimal(24,10)"), 2).cast(CENTS)
+
+
+# Exact accumulator for money sums: up to 12 integer and 8 decimal digits per value.
+EXACT_SUM_TYPE = "decimal(20,8)"
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a double money column, accumulated exactly and rounded once to double.
+
+    Double addition depends on the order rows are added in, so the same
+    customer could get 585.66 on one run and 585.6600000000001 on another,
+    and equal totals would stop comparing equal.  Each value is taken at its
+    shortest decimal spelling, summed as a decimal, and the exact sum is
+    converted to the nearest double, whatever the partitioning.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c.cast(EXACT_SUM_TYPE)).cast("double")

@@ -14,6 +14,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import exact_sum
+
 from tillroll.functions.dates import DEFAULT_AS_OF
 from tillroll.operators.integrity import flag_references
 from tillroll.operators.ranking import top_k, top_k_per_group
@@ -36,7 +38,7 @@ def revenue_by_category(loaded: DataFrame, products: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_transactions"),
             F.count_distinct("customer_id").alias("n_customers"),
-            F.sum("amount").alias("revenue"),
+            exact_sum("amount").alias("revenue"),
         )
         .withColumn("avg_amount", F.col("revenue") / F.col("n_transactions"))
     )
@@ -46,13 +48,13 @@ def revenue_by_month(loaded: DataFrame) -> DataFrame:
     return loaded.groupBy(month_start().alias("month_start")).agg(
         F.count(F.lit(1)).alias("n_transactions"),
         F.count_distinct("customer_id").alias("n_customers"),
-        F.sum("amount").alias("revenue"),
+        exact_sum("amount").alias("revenue"),
     )
 
 
 def revenue_by_customer_month(loaded: DataFrame) -> DataFrame:
     return loaded.groupBy("customer_id", month_start().alias("month_start")).agg(
-        F.count(F.lit(1)).alias("n_transactions"), F.sum("amount").alias("revenue")
+        F.count(F.lit(1)).alias("n_transactions"), exact_sum("amount").alias("revenue")
     )
 
 
@@ -60,7 +62,7 @@ def product_revenue_summary(products: DataFrame, loaded: DataFrame) -> DataFrame
     sales = loaded.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("__n"),
         F.count_distinct("customer_id").alias("__buyers"),
-        F.sum("amount").alias("__revenue"),
+        exact_sum("amount").alias("__revenue"),
         F.min("transaction_date").alias("first_sale"),
         F.max("transaction_date").alias("last_sale"),
     )
@@ -83,7 +85,7 @@ def top_products_by_revenue(summary: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_customers_per_category(loaded: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
-    spend = with_category(loaded, products).groupBy("category", "customer_id").agg(F.sum("amount").alias("spend"))
+    spend = with_category(loaded, products).groupBy("category", "customer_id").agg(exact_sum("amount").alias("spend"))
     best = top_k_per_group(spend, ["category"], [F.col("spend").desc(), F.col("customer_id").asc()], k)
     return best.select("category", F.col("rank").cast("int").alias("rank"), "customer_id", "spend")
 
@@ -111,7 +113,7 @@ def customer_purchase_counts(customers: DataFrame, loaded: DataFrame) -> DataFra
     per_customer = loaded.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("__n"),
         F.count_distinct("product_id").alias("__products"),
-        F.sum("amount").alias("__total"),
+        exact_sum("amount").alias("__total"),
     )
     return customers.join(per_customer, "customer_id", "left").select(
         "customer_id",
@@ -129,7 +131,7 @@ def customers_without_purchases(customers: DataFrame, loaded: DataFrame) -> Data
 
 def purchase_count_distribution(purchase_counts: DataFrame) -> DataFrame:
     return purchase_counts.groupBy("n_transactions").agg(
-        F.count(F.lit(1)).alias("n_customers"), F.sum("total_amount").alias("revenue")
+        F.count(F.lit(1)).alias("n_customers"), exact_sum("total_amount").alias("revenue")
     )
 
 
@@ -141,7 +143,7 @@ def email_domain(col: str) -> F.Column:
 def email_domain_customer_counts(fresh_revenue: DataFrame) -> DataFrame:
     return (
         fresh_revenue.groupBy(email_domain("customer_email").alias("domain"))
-        .agg(F.count(F.lit(1)).alias("n_customers"), F.sum("total_transaction_amount").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("n_customers"), exact_sum("total_transaction_amount").alias("revenue"))
         .orderBy(F.col("n_customers").desc(), F.col("domain").asc())
     )
 
@@ -192,7 +194,7 @@ def first_purchase_cohorts(loaded: DataFrame) -> DataFrame:
     return (
         activity.join(cohorts, "customer_id")
         .groupBy("cohort_month", "month_start")
-        .agg(F.count_distinct("customer_id").alias("n_customers"), F.sum("amount").alias("revenue"))
+        .agg(F.count_distinct("customer_id").alias("n_customers"), exact_sum("amount").alias("revenue"))
         .select(
             "cohort_month",
             "month_start",
@@ -252,7 +254,7 @@ def orphan_cause_breakdown(
 
     return flagged.groupBy(
         cause("customer_id").alias("customer_cause"), cause("product_id").alias("product_cause")
-    ).agg(F.count(F.lit(1)).alias("n_transactions"), F.sum("amount").alias("amount"))
+    ).agg(F.count(F.lit(1)).alias("n_transactions"), exact_sum("amount").alias("amount"))
 
 
 def approx_distinct_customers_by_month(loaded: DataFrame, rsd: float = 0.01) -> DataFrame:

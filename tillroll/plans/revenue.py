@@ -18,6 +18,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from tillroll.functions.money import exact_sum
 from pyspark.sql import types as T
 
 from tillroll.functions.money import CENTS, format_money, round_cents
@@ -39,7 +41,7 @@ REVENUE_COLUMNS = tuple(f.name for f in REVENUE_SCHEMA.fields)
 
 
 def amount_per_customer(loaded: DataFrame) -> DataFrame:
-    return loaded.groupBy("customer_id").agg(F.sum("amount").alias("__total"))
+    return loaded.groupBy("customer_id").agg(exact_sum("amount").alias("__total"))
 
 
 def fresh_revenue(clean_customers: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -139,9 +141,9 @@ def top_customers(revenue: DataFrame, k: int = 5) -> DataFrame:
 
 def balance_check(loaded: DataFrame, fresh: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """One row: loaded amount against revenue total, PASS when they agree."""
-    loaded_sum = loaded.agg(F.sum("amount").alias("loaded_amount"), F.lit(1).alias("__k"))
+    loaded_sum = loaded.agg(exact_sum("amount").alias("loaded_amount"), F.lit(1).alias("__k"))
     revenue_sum = fresh.agg(
-        F.sum("total_transaction_amount").alias("revenue_amount"),
+        exact_sum("total_transaction_amount").alias("revenue_amount"),
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("total_transaction_amount") == 0.0).alias("customers_with_zero"),
         F.lit(1).alias("__k"),

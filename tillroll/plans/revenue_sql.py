@@ -10,7 +10,7 @@ from tillroll.plans.cleaning_sql import with_cleaning
 _FRESH = """
 fresh AS (
   SELECT c.customer_id, c.name AS customer_name, c.email AS customer_email,
-         COALESCE(sum(t.amount), 0.0) AS total_transaction_amount
+         COALESCE(CAST(sum(CAST(t.amount AS DECIMAL(20,8))) AS DOUBLE), 0.0) AS total_transaction_amount
   FROM clean_customers c LEFT JOIN loaded_transactions t USING (customer_id)
   GROUP BY c.customer_id, c.name, c.email
 ),

@@ -17,6 +17,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import exact_sum
+
 from tillroll.functions.dates import DEFAULT_AS_OF
 
 
@@ -24,7 +26,7 @@ def rfm_features(customers: DataFrame, loaded: DataFrame, as_of: _dt.date = DEFA
     per_customer = loaded.groupBy("customer_id").agg(
         F.max("transaction_date").alias("__last"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("amount").alias("monetary"),
+        exact_sum("amount").alias("monetary"),
     )
     return customers.select("customer_id").join(per_customer, "customer_id", "left").select(
         "customer_id",

@@ -45,11 +45,15 @@ DAY_MICROS = 86_400_000_000
 
 EMITTED_COLUMNS = ("transaction_id", "customer_id", "product_id", "amount", "transaction_date", "arrived_at")
 
+# Running sums are kept as exact decimals in the state tables and turned into
+# doubles only when read, so they do not depend on how rows were batched.
+STATE_MONEY = T.DecimalType(38, 8)
+
 REVENUE_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
         T.StructField("n_transactions", T.LongType()),
-        T.StructField("revenue", T.DoubleType()),
+        T.StructField("revenue", STATE_MONEY),
         T.StructField("last_arrival", T.TimestampType()),
     ]
 )
@@ -57,7 +61,7 @@ DAILY_SCHEMA = T.StructType(
     [
         T.StructField("day", T.DateType()),
         T.StructField("n_transactions", T.LongType()),
-        T.StructField("revenue", T.DoubleType()),
+        T.StructField("revenue", STATE_MONEY),
         T.StructField("n_dropped_late", T.LongType()),
         T.StructField("closed", T.BooleanType()),
     ]
@@ -111,10 +115,14 @@ class TransactionFeed:
         return self._read("rejected").select("row_pos", "transaction_id", "arrived_at", "reason")
 
     def customer_revenue(self) -> DataFrame:
-        return self.state.read("stream_customer_revenue")
+        return self.state.read("stream_customer_revenue").select(
+            "customer_id", "n_transactions", F.col("revenue").cast("double").alias("revenue"), "last_arrival"
+        )
 
     def daily_revenue(self) -> DataFrame:
-        return self.state.read("stream_daily_revenue").select("day", "n_transactions", "revenue", "n_dropped_late")
+        return self.state.read("stream_daily_revenue").select(
+            "day", "n_transactions", F.col("revenue").cast("double").alias("revenue"), "n_dropped_late"
+        )
 
     def daily_revenue_final(self) -> DataFrame:
         return self.state.read("daily_revenue_final")
@@ -162,12 +170,14 @@ class TransactionFeed:
     def _merge_customer_revenue(self, emitted: DataFrame, batch_id: int) -> None:
         old = self._previous("stream_customer_revenue", REVENUE_SCHEMA, batch_id)
         delta = emitted.groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("d_n"), F.sum("amount").alias("d_rev"), F.max("arrived_at").alias("d_last")
+            F.count(F.lit(1)).alias("d_n"),
+            F.sum(F.col("amount").cast("decimal(20,8)")).alias("d_rev"),
+            F.max("arrived_at").alias("d_last"),
         )
         merged = old.join(delta, "customer_id", "full").select(
             "customer_id",
             (F.coalesce("n_transactions", F.lit(0)) + F.coalesce("d_n", F.lit(0))).cast("bigint").alias("n_transactions"),
-            (F.coalesce("revenue", F.lit(0.0)) + F.coalesce("d_rev", F.lit(0.0))).alias("revenue"),
+            (F.coalesce("revenue", F.lit(0)) + F.coalesce("d_rev", F.lit(0))).cast(STATE_MONEY).alias("revenue"),
             F.greatest("last_arrival", "d_last").alias("last_arrival"),
         )
         self.state.replace("stream_customer_revenue", merged, tag=batch_tag(batch_id))
@@ -189,7 +199,7 @@ class TransactionFeed:
         )
         delta = emitted.groupBy(F.col("transaction_date").alias("day")).agg(
             F.count_if(on_time).alias("d_n"),
-            F.sum(F.when(on_time, F.col("amount"))).alias("d_rev"),
+            F.sum(F.when(on_time, F.col("amount").cast("decimal(20,8)"))).alias("d_rev"),
             F.count_if(~on_time).alias("d_late"),
         )
         old = self._previous("stream_daily_revenue", DAILY_SCHEMA, batch_id)
@@ -200,7 +210,7 @@ class TransactionFeed:
         merged = old.join(delta, "day", "full").select(
             "day",
             (F.coalesce("n_transactions", F.lit(0)) + F.coalesce("d_n", F.lit(0))).cast("bigint").alias("n_transactions"),
-            (F.coalesce("revenue", F.lit(0.0)) + F.coalesce("d_rev", F.lit(0.0))).alias("revenue"),
+            (F.coalesce("revenue", F.lit(0)) + F.coalesce("d_rev", F.lit(0))).cast(STATE_MONEY).alias("revenue"),
             (F.coalesce("n_dropped_late", F.lit(0)) + F.coalesce("d_late", F.lit(0))).cast("bigint").alias(
                 "n_dropped_late"
             ),
@@ -212,7 +222,12 @@ class TransactionFeed:
             self.spark.read.parquet(staged["path"])
             .join(old.where(F.col("closed")).select("day"), "day", "left_anti")
             .where(F.col("closed"))
-            .select("day", "n_transactions", "revenue", F.lit(batch_id).cast("bigint").alias("closed_in_batch"))
+            .select(
+                "day",
+                "n_transactions",
+                F.col("revenue").cast("double").alias("revenue"),
+                F.lit(batch_id).cast("bigint").alias("closed_in_batch"),
+            )
         )
         published.append(self.state.stage("daily_revenue_final", newly_closed, mode="append"))
         # A replayed batch publishes its part again under the same tag, which
