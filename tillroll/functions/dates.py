@@ -66,6 +66,7 @@ YEAR_REWRITES = (
     (r"^#0+-", "#invalid-"),  # year zero does not exist
 )
 _CANONICAL = r"^#([0-9]{1,4}-[0-9]+-[0-9]+)$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 MISSING = "missing"
 UNPARSEABLE = "unparseable"
@@ -74,18 +75,45 @@ FUTURE = "future"
 VALID = "valid"
 
 
+def calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date of integer parts, or NULL when they name no calendar day."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    days_in_month = (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    valid = year.between(1, 9999) & month.between(1, 12) & day.between(F.lit(1), days_in_month)
+    return F.when(valid, F.make_date(year, month, day))
+
+
 def parse_lenient_date(c: Column | str) -> Column:
-    """Calendar date of a hand-typed date text, or NULL (no year bounds)."""
+    """Calendar date of a hand-typed date text, or NULL (no year bounds).
+
+    ISO ``yyyy-MM-dd`` text, the common case, is checked with one simple
+    pattern and converted arithmetically; only other layouts go through the
+    rewrite chain.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    text = F.trim(c)
+    trimmed = F.trim(c)
+    iso = calendar_date(
+        F.substring(trimmed, 1, 4).cast("int"), F.substring(trimmed, 6, 2).cast("int"), F.substring(trimmed, 9, 2).cast("int")
+    )
+    text = trimmed
     for pattern, replacement in LAYOUT_REWRITES + YEAR_REWRITES:
         text = F.regexp_replace(text, pattern, replacement)
-    return F.try_to_date(F.regexp_extract(text, _CANONICAL, 1), "y-M-d")
+    other = F.try_to_date(F.regexp_extract(text, _CANONICAL, 1), "y-M-d")
+    return F.when(trimmed.rlike(_ISO), iso).otherwise(other)
 
 
 def year_in_bounds(d: Column, min_year: int = MIN_YEAR, max_year: int = MAX_YEAR) -> Column:
-    """Year between the bounds, both included; NULL dates fail."""
-    return F.coalesce(F.year(d).between(min_year, max_year), F.lit(False))
+    """Year between the bounds, both included; NULL dates fail.
+
+    Written with a single reference to ``d``: a filter on a derived date gets
+    the whole derivation copied in for every reference.
+    """
+    within = F.abs(F.year(d) * 2 - F.lit(min_year + max_year)) <= F.lit(max_year - min_year)
+    return F.coalesce(within, F.lit(False))
 
 
 def date_status(

@@ -52,6 +52,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._rows: list | None = None
 
     @property
     def manifest_path(self) -> str:
@@ -63,12 +64,21 @@ class TableStore:
         except AnalysisException:
             return None
 
+    def _entries(self, table: str) -> list:
+        """Manifest rows of ``table``, oldest first.
+
+        The manifest holds one small row per published version; it is read
+        once and kept until this store publishes again.  Another process
+        publishing meanwhile is seen by a new store object.
+        """
+        if self._rows is None:
+            m = self._manifest()
+            self._rows = [] if m is None else [r.asDict() for r in m.collect()]
+        return sorted((r for r in self._rows if r["table_name"] == table), key=lambda r: r["version"])
+
     def history(self, table: str) -> DataFrame:
         """All published versions of ``table``, oldest first."""
-        m = self._manifest()
-        if m is None:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return m.where(F.col("table_name") == table).orderBy("version")
+        return self.spark.createDataFrame(self._entries(table), MANIFEST_SCHEMA)
 
     def last_tag(self, table: str) -> str | None:
         row = self.current(table)
@@ -76,22 +86,17 @@ class TableStore:
 
     def current(self, table: str, tag_below: str | None = None) -> Mapping | None:
         """Manifest row of the current version (optionally the latest with ``tag < tag_below``)."""
-        m = self._manifest()
-        if m is None:
-            return None
-        m = m.where(F.col("table_name") == table)
+        rows = self._entries(table)
         if tag_below is not None:
-            m = m.where(F.col("tag") < F.lit(tag_below))
-        row = m.orderBy(F.col("version").desc()).limit(1).collect()
-        return row[0].asDict() if row else None
+            rows = [r for r in rows if r["tag"] is not None and r["tag"] < tag_below]
+        return rows[-1] if rows else None
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
     def paths(self, table: str) -> list[str]:
         """Folders making up the current content: the last full version plus later appends."""
-        m = self._manifest()
-        rows = [] if m is None else m.where(F.col("table_name") == table).orderBy("version").collect()
+        rows = self._entries(table)
         base: list[str] = []
         parts: dict[str, str] = {}
         for r in rows:
@@ -122,6 +127,7 @@ class TableStore:
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.manifest_path
         )
+        self._rows = None
 
     def replace(self, table: str, df: DataFrame, tag: str | None = None) -> dict:
         """Full refresh: stage and publish one table."""
