@@ -234,30 +234,34 @@ def null_token_counts(raws: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def approx_distinct_counts(raws: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Per raw column: exact rows and NULLs, HyperLogLog++ distinct estimate."""
+    """Per raw column: exact rows and NULLs, HyperLogLog++ distinct estimate.
+
+    Each row is unpivoted into one (column, value) pair per column, and the
+    pairs are aggregated per column.  One sketch per group keeps the
+    aggregation buffer small, where one row holding a sketch for every
+    column would carry tens of thousands of buffer fields.  Values are
+    compared as text, which is one-to-one within a column's type.
+    """
     parts = []
     for table, df in raws.items():
-        columns = df.columns
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        for c in columns:
-            aggs += [
-                F.count_if(F.col(c).isNull()).alias(f"{c}__n_nulls"),
-                F.approx_count_distinct(c, rsd).cast("double").alias(f"{c}__approx_distinct"),
-            ]
-        agg = df.agg(*aggs)
-        for c in columns:
-            agg = agg.withColumn(f"{c}__n_rows", F.col("__rows"))
-        parts.append(_stack(agg, table, columns, ["n_rows", "n_nulls", "approx_distinct"]))
+        pairs = F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in df.columns])
+        )
+        parts.append(
+            df.select(pairs.alias("p"))
+            .select("p.*")
+            .groupBy("column_name")
+            .agg(
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count_if(F.col("v").isNull()).alias("n_nulls"),
+                F.approx_count_distinct("v", rsd).cast("double").alias("approx_distinct"),
+            )
+            .select(F.lit(table).alias("table_name"), "column_name", "n_rows", "n_nulls", "approx_distinct")
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(
-        "table_name",
-        "column_name",
-        F.col("n_rows").cast("bigint").alias("n_rows"),
-        F.col("n_nulls").cast("bigint").alias("n_nulls"),
-        "approx_distinct",
-    )
+    return out
 
 
 def arrival_day(col: str = "arrived_at") -> F.Column:

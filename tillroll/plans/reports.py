@@ -19,6 +19,7 @@ from tillroll.functions.money import exact_sum
 from tillroll.functions.dates import DEFAULT_AS_OF
 from tillroll.operators.integrity import flag_references
 from tillroll.operators.ranking import top_k, top_k_per_group
+from tillroll.operators.totals import with_grand_total
 
 DAY_MICROS = 86_400_000_000
 
@@ -284,14 +285,14 @@ def heavy_hitter_customers(loaded: DataFrame, min_share: float = 0.01) -> DataFr
     """Customers holding at least ``min_share`` of the loaded rows.
 
     Counts per customer are combined map-side, so each task sends one partial
-    count per customer it saw; the threshold needs the total row count, taken
-    as one scalar first.  The counts are exact, which is within any estimate
-    tolerance.
+    count per customer it saw; the total is the sum of those counts, attached
+    as a one-row grand total.  The counts are exact, which is within any
+    estimate tolerance.
     """
-    n = loaded.count()
     counts = loaded.groupBy("customer_id").agg(F.count(F.lit(1)).cast("double").alias("est_transactions"))
-    return counts.where(F.col("est_transactions") >= F.lit(min_share * n)).select(
-        "customer_id", "est_transactions", (F.col("est_transactions") / F.lit(float(max(n, 1)))).alias("share")
+    with_total = with_grand_total(counts, "est_transactions", "__n")
+    return with_total.where(F.col("est_transactions") >= F.lit(min_share) * F.col("__n")).select(
+        "customer_id", "est_transactions", (F.col("est_transactions") / F.col("__n")).alias("share")
     )
 
 
