@@ -358,21 +358,19 @@ def incremental_transaction_load(spark: SparkSession, data_dir: str) -> DataFram
 
 def raw_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trip of the raw transaction export through headered CSV."""
-    from tillroll.sources.csv import read_csv_text, write_csv
+    from tillroll.sources.csv import export_csv, read_csv_text
 
-    path = f"{run_folder(spark, 'raw_csv_ingest')}/raw_transactions_csv"
+    store = TableStore(spark, run_folder(spark, "raw_csv_ingest"))
     raw = read_raw(spark, data_dir, RAW_TRANSACTIONS)
-    write_csv(raw, path)
-    return read_csv_text(spark, path, raw.columns)
+    return read_csv_text(spark, export_csv(store, "raw_transactions_csv", raw), raw.columns)
 
 
 def export_loaded_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.sources.csv import read_csv_text, write_csv
+    from tillroll.sources.csv import export_csv, read_csv_text
 
-    path = f"{run_folder(spark, 'export_loaded_transactions_csv')}/transactions_csv"
+    store = TableStore(spark, run_folder(spark, "export_loaded_transactions_csv"))
     loaded = _tables(spark, data_dir).loaded_out()
-    write_csv(loaded, path)
-    return read_csv_text(spark, path, loaded.columns)
+    return read_csv_text(spark, export_csv(store, "transactions_csv", loaded), loaded.columns)
 
 
 def generate_dirty_test_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +381,7 @@ def generate_dirty_test_data(spark: SparkSession, data_dir: str) -> DataFrame:
     base_transactions = max(1, int(sizes[2] / 1.08))
     out = run_folder(spark, "generate_dirty_test_data")
     for name, df in generate_exports(spark, sizes[0], sizes[1], base_transactions).items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+        df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
     return profiling.raw_quality_profile(*_raw(spark, out))
 
 

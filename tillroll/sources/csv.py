@@ -1,6 +1,8 @@
 """CSV import and export of tables as text.
 
-Export writes a folder of headered CSV files: every value is quoted when it
+Export writes a new folder of headered CSV files (it never writes over an
+existing folder; to replace an export, publish a new version through
+:class:`~tillroll.sources.store.TableStore`, see :func:`export_csv`): every value is quoted when it
 needs to be, quotes inside values are doubled, and outer spaces are kept
 (Spark's writer trims them unless told otherwise).  NULL is written as an
 empty field and the empty string as ``""``.  Timestamps are written in UTC as
@@ -26,9 +28,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrites ``path`` with ``df`` as headered CSV."""
+    """Writes ``df`` as headered CSV into the new folder ``path``."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -42,7 +44,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, multi_line: bool = True
+    spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Reads headered CSV by column name, all columns as text, null tokens as NULL.
 
@@ -58,10 +60,22 @@ def read_csv_text(
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(path if isinstance(path, str) else list(path))
     )
     names = list(columns) if columns is not None else df.columns
     missing = [c for c in names if c not in df.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
     return df.select(*[null_if_token(F.col(c)).alias(c) for c in names])
+
+
+def export_csv(store, name: str, df: DataFrame) -> list[str]:
+    """Replaces the CSV export ``name`` in ``store`` with ``df``; returns its folders.
+
+    The export is written to a new version folder and published; readers of
+    the export always get one complete version, the latest.
+    """
+    reserved = store.reserve(name)
+    write_csv(df, reserved["path"])
+    store.publish([reserved])
+    return store.paths(name)

@@ -94,9 +94,15 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
-    def paths(self, table: str) -> list[str]:
-        """Folders making up the current content: the last full version plus later appends."""
+    def paths(self, table: str, tag_below: str | None = None) -> list[str]:
+        """Folders making up the current content: the last full version plus later appends.
+
+        With ``tag_below``, only versions published with a tag below it count,
+        which reads the table as it was before the work tagged ``tag_below``.
+        """
         rows = self._entries(table)
+        if tag_below is not None:
+            rows = [r for r in rows if r["tag"] is not None and r["tag"] < tag_below]
         base: list[str] = []
         parts: dict[str, str] = {}
         for r in rows:
@@ -107,18 +113,22 @@ class TableStore:
                 parts[r["tag"] if r["tag"] is not None else r["version"]] = r["path"]
         return base + list(parts.values())
 
-    def read(self, table: str) -> DataFrame:
-        paths = self.paths(table)
+    def read(self, table: str, tag_below: str | None = None) -> DataFrame:
+        paths = self.paths(table, tag_below)
         if not paths:
             raise KeyError(f"table {table!r} has no published version under {self.root}")
         return self.spark.read.parquet(*paths)
 
+    def reserve(self, table: str, mode: str = REPLACE) -> dict:
+        """A new, empty version folder for ``table``; write it in any format, then publish."""
+        version = new_version()
+        return {"table_name": table, "version": version, "path": f"{self.root}/{table}/v={version}", "mode": mode}
+
     def stage(self, table: str, df: DataFrame, mode: str = REPLACE) -> dict:
         """Writes ``df`` as a new, not yet published version (or appended part) of ``table``."""
-        version = new_version()
-        path = f"{self.root}/{table}/v={version}"
-        df.write.mode("errorifexists").parquet(path)
-        return {"table_name": table, "version": version, "path": path, "mode": mode}
+        reserved = self.reserve(table, mode)
+        df.write.mode("errorifexists").parquet(reserved["path"])
+        return reserved
 
     def publish(self, staged: list[dict], tag: str | None = None) -> None:
         """Makes staged versions current, all of them in one manifest append."""

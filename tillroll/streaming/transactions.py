@@ -4,19 +4,19 @@ Landed transaction files are read as a stream with the declared raw schema
 (never inferred).  Each micro-batch goes through ``foreachBatch``:
 
 1. The batch is classified against the ids kept by earlier batches
-   (:func:`~tillroll.streaming.classify.classify_batch`) and written once to
-   ``classified/batch=<id>``; this write is the only place the batch is
-   computed, later steps read it back.
-2. Emitted rows are written to ``emitted/batch=<id>`` and stopped rows, with
-   their reason, to ``rejected/batch=<id>`` (the quarantine sink).
-3. Revenue per customer and daily revenue are keyed tables in a versioned
-   store; each batch merges its per-key aggregates into the version left by
-   the previous batch and publishes a new version tagged with its batch id.
-
-Every write of batch ``n`` replaces exactly what batch ``n`` wrote before, and
-the keyed tables are rebuilt from the version tagged below ``n``.  When the
-query restarts from its checkpoint and replays a batch, the outputs therefore
-come out the same: no row is lost or counted twice.
+   (:func:`~tillroll.streaming.classify.classify_batch`) and written once as
+   a new part of the ``classified`` table; this write is the only place the
+   batch is computed, later steps read it back.
+2. Emitted rows become a new part of ``emitted`` (append-only) and stopped
+   rows, with their reason, a new part of ``rejected`` (the quarantine sink).
+3. Revenue per customer and daily revenue are keyed tables; each batch merges
+   its per-key aggregates into the version left by the previous batch.
+4. All of it is published in one manifest append tagged with the batch id.
+
+Nothing is overwritten or deleted.  When the query restarts from its
+checkpoint and replays a batch, the new attempt is published under the same
+tag and supersedes the earlier one, and the keyed tables are rebuilt from the
+versions tagged below the batch, so no row is lost or counted twice.
 
 The first arrival per id is decided by ``(arrived_at, row_pos)`` within a
 batch; across batches, files are taken oldest first, and rows land in
@@ -35,10 +35,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.sources.raw import RAW_SCHEMAS, RAW_TRANSACTIONS
-from tillroll.sources.store import TableStore
+from tillroll.sources.store import APPEND, TableStore
 from tillroll.streaming.classify import EMITTED, classify_batch
 
 DAY_MICROS = 86_400_000_000
@@ -82,37 +81,20 @@ class TransactionFeed:
         self.late_days = late_days
         self.state = TableStore(spark, f"{self.root}/state")
 
-    # -------------------------------------------------------------- locations
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def batch_path(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/{name}/batch={batch_tag(batch_id)}"
-
     @property
     def checkpoint(self) -> str:
-        return self.path("_checkpoint")
+        return f"{self.root}/_checkpoint"
 
     # -------------------------------------------------------------- readers
 
-    def _read(self, name: str, before: int | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
-        if before is not None:
-            df = df.where(F.col("batch") < F.lit(before))
-        return df
-
     def classified(self) -> DataFrame:
-        return self._read("classified")
+        return self.state.read("classified")
 
     def emitted(self) -> DataFrame:
-        return self._read("emitted").select(*EMITTED_COLUMNS)
+        return self.state.read("emitted").select(*EMITTED_COLUMNS)
 
     def rejected(self) -> DataFrame:
-        return self._read("rejected").select("row_pos", "transaction_id", "arrived_at", "reason")
+        return self.state.read("rejected").select("row_pos", "transaction_id", "arrived_at", "reason")
 
     def customer_revenue(self) -> DataFrame:
         return self.state.read("stream_customer_revenue").select(
@@ -139,27 +121,39 @@ class TransactionFeed:
     # -------------------------------------------------------------- one batch
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Classifies one micro-batch and publishes all its outputs in one manifest append."""
         spark = self.spark
-        seen = self._read("classified", before=batch_id)
-        if seen is None:
-            seen_ids = spark.createDataFrame([], "transaction_id string")
+        tag = batch_tag(batch_id)
+        if self.state.paths("classified", tag_below=tag):
+            seen_ids = self.state.read("classified", tag_below=tag).where(F.col("kept")).select("transaction_id")
         else:
-            seen_ids = seen.where(F.col("kept")).select("transaction_id")
+            seen_ids = spark.createDataFrame([], "transaction_id string")
         classified = classify_batch(
             batch, seen_ids, self.state.read("dim_customers"), self.state.read("dim_products")
-        )
-        classified.write.mode("overwrite").parquet(self.batch_path("classified", batch_id))
-        done = spark.read.parquet(self.batch_path("classified", batch_id))
-
-        emitted = done.where(F.col("outcome") == EMITTED).select(*EMITTED_COLUMNS)
-        emitted.write.mode("overwrite").parquet(self.batch_path("emitted", batch_id))
-        done.where(F.col("outcome") != EMITTED).select(
-            "row_pos", "transaction_id", "arrived_at", F.col("outcome").alias("reason")
-        ).write.mode("overwrite").parquet(self.batch_path("rejected", batch_id))
+        ).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        staged = [self.state.stage("classified", classified, APPEND)]
+        done = spark.read.parquet(staged[0]["path"])
 
-        emitted = spark.read.parquet(self.batch_path("emitted", batch_id))
-        self._merge_customer_revenue(emitted, batch_id)
-        self._merge_daily_revenue(emitted, done, batch_id)
+        emitted_part = self.state.stage(
+            "emitted", done.where(F.col("outcome") == EMITTED).select(*EMITTED_COLUMNS), APPEND
+        )
+        staged.append(emitted_part)
+        staged.append(
+            self.state.stage(
+                "rejected",
+                done.where(F.col("outcome") != EMITTED).select(
+                    "row_pos", "transaction_id", "arrived_at", F.col("outcome").alias("reason")
+                ),
+                APPEND,
+            )
+        )
+        emitted = spark.read.parquet(emitted_part["path"])
+        staged.append(self._merge_customer_revenue(emitted, batch_id))
+        staged += self._merge_daily_revenue(emitted, done, batch_id)
+        # One append publishes the batch: readers see all of its outputs or
+        # none.  A replayed batch publishes again under the same tag, which
+        # supersedes the earlier attempt instead of adding to it.
+        self.state.publish(staged, tag=tag)
 
     def _previous(self, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
         row = self.state.current(table, tag_below=batch_tag(batch_id))
@@ -167,7 +161,7 @@ class TransactionFeed:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(row["path"])
 
-    def _merge_customer_revenue(self, emitted: DataFrame, batch_id: int) -> None:
+    def _merge_customer_revenue(self, emitted: DataFrame, batch_id: int) -> dict:
         old = self._previous("stream_customer_revenue", REVENUE_SCHEMA, batch_id)
         delta = emitted.groupBy("customer_id").agg(
             F.count(F.lit(1)).alias("d_n"),
@@ -180,18 +174,17 @@ class TransactionFeed:
             (F.coalesce("revenue", F.lit(0)) + F.coalesce("d_rev", F.lit(0))).cast(STATE_MONEY).alias("revenue"),
             F.greatest("last_arrival", "d_last").alias("last_arrival"),
         )
-        self.state.replace("stream_customer_revenue", merged, tag=batch_tag(batch_id))
+        return self.state.stage("stream_customer_revenue", merged)
 
-    def _merge_daily_revenue(self, emitted: DataFrame, classified: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
+    def _merge_daily_revenue(self, emitted: DataFrame, classified: DataFrame, batch_id: int) -> list[dict]:
         old_clock = self._previous("stream_clock", CLOCK_SCHEMA, batch_id)
         clock = (
             old_clock.select(F.col("clock").alias("t"))
             .unionByName(classified.select(F.col("arrived_at").alias("t")))
             .agg(F.max("t").alias("clock"))
         )
-        self.state.replace("stream_clock", clock, tag=tag)
-        clock_value = self.state.read("stream_clock").first()["clock"]
+        clock_part = self.state.stage("stream_clock", clock)
+        clock_value = self.spark.read.parquet(clock_part["path"]).first()["clock"]
 
         close_micros = (F.unix_date("day").cast("bigint") + F.lit(1 + self.late_days)) * F.lit(DAY_MICROS)
         on_time = F.unix_micros("arrived_at") <= (
@@ -203,10 +196,8 @@ class TransactionFeed:
             F.count_if(~on_time).alias("d_late"),
         )
         old = self._previous("stream_daily_revenue", DAILY_SCHEMA, batch_id)
-        now_closed = (
-            F.lit(clock_value).cast("timestamp").isNotNull()
-            & (F.unix_micros(F.lit(clock_value).cast("timestamp")) > close_micros)
-        )
+        clock_micros = F.unix_micros(F.lit(clock_value).cast("timestamp"))
+        now_closed = F.coalesce(clock_micros > close_micros, F.lit(False))
         merged = old.join(delta, "day", "full").select(
             "day",
             (F.coalesce("n_transactions", F.lit(0)) + F.coalesce("d_n", F.lit(0))).cast("bigint").alias("n_transactions"),
@@ -214,14 +205,13 @@ class TransactionFeed:
             (F.coalesce("n_dropped_late", F.lit(0)) + F.coalesce("d_late", F.lit(0))).cast("bigint").alias(
                 "n_dropped_late"
             ),
-            F.coalesce("closed", F.lit(False)).alias("was_closed"),
-        ).withColumn("closed", F.col("was_closed") | F.coalesce(now_closed, F.lit(False)))
-        staged = self.state.stage("stream_daily_revenue", merged.drop("was_closed"))
-        published = [staged]
+            (F.coalesce("closed", F.lit(False)) | now_closed).alias("closed"),
+        )
+        daily_part = self.state.stage("stream_daily_revenue", merged)
         newly_closed = (
-            self.spark.read.parquet(staged["path"])
-            .join(old.where(F.col("closed")).select("day"), "day", "left_anti")
+            self.spark.read.parquet(daily_part["path"])
             .where(F.col("closed"))
+            .join(old.where(F.col("closed")).select("day"), "day", "left_anti")
             .select(
                 "day",
                 "n_transactions",
@@ -229,10 +219,8 @@ class TransactionFeed:
                 F.lit(batch_id).cast("bigint").alias("closed_in_batch"),
             )
         )
-        published.append(self.state.stage("daily_revenue_final", newly_closed, mode="append"))
-        # A replayed batch publishes its part again under the same tag, which
-        # supersedes the earlier part instead of adding to it.
-        self.state.publish(published, tag=tag)
+        final_part = self.state.stage("daily_revenue_final", newly_closed, APPEND)
+        return [clock_part, daily_part, final_part]
 
 
 def start_feed(
