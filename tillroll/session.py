@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for.  Adaptive execution re-plans joins with
@@ -38,14 +40,21 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a fresh
+        # scratch folder serves, and is recorded as the session's setting.
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
 
 
 def use_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> str:
     """Sets ``folder`` as checkpoint folder only when the session names none."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    spark.conf.set("spark.checkpoint.dir", folder)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
