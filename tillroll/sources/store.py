@@ -153,7 +153,11 @@ class TableStore:
 
     def create_if_absent(self, table: str, schema: T.StructType) -> bool:
         """Publishes an empty version with ``schema`` when ``table`` has none yet."""
-        if self.exists(table):
-            return False
-        self.replace(table, self.spark.createDataFrame([], schema))
-        return True
+        return bool(self.create_all_if_absent({table: schema}))
+
+    def create_all_if_absent(self, schemas: Mapping[str, T.StructType]) -> list[str]:
+        """Creates every missing table of ``schemas`` empty, in one publish; returns their names."""
+        missing = [t for t in schemas if not self.exists(t)]
+        if missing:
+            self.publish([self.stage(t, self.spark.createDataFrame([], schemas[t])) for t in missing])
+        return missing
