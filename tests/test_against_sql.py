@@ -80,6 +80,11 @@ CASES = {
         exports_sql.EXPORT_LOADED_TRANSACTIONS_CSV_SQL,
     ),
     "incremental_transaction_load": (jobs.incremental_transaction_load, feed_sql.INCREMENTAL_TRANSACTION_LOAD_SQL),
+    "category_revenue_share_by_month": (
+        jobs.category_revenue_share_by_month,
+        reports_sql.CATEGORY_REVENUE_SHARE_BY_MONTH_SQL,
+    ),
+    "arrival_lag_distribution": (jobs.arrival_lag_distribution, reports_sql.ARRIVAL_LAG_DISTRIBUTION_SQL),
 }
 
 

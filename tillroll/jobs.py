@@ -384,3 +384,12 @@ def generate_dirty_test_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return rfm_segments(t.customers_out(), t.loaded_out())
+
+
+def category_revenue_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return reports.category_revenue_share_by_month(t.loaded_out(), t.products_out())
+
+
+def arrival_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.arrival_lag_distribution(_tables(spark, data_dir).loaded)

@@ -305,3 +305,68 @@ def audit_sample(loaded: DataFrame, seed: int = 42, fraction: float = 0.01) -> D
     buckets = 1_000_000
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("transaction_id")), F.lit(buckets))
     return loaded.where(draw < F.lit(int(round(fraction * buckets))))
+
+
+def category_revenue_share_by_month(loaded: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per (month, category) and its share of the month's revenue.
+
+    Month totals come from a second grouping of the (month, category) rows,
+    joined back on the month, so no window spans the whole table.
+    """
+    per_cell = (
+        with_category(loaded, products)
+        .groupBy(month_start().alias("month_start"), "category")
+        .agg(F.count(F.lit(1)).alias("n_transactions"), exact_sum("amount").alias("revenue"))
+    )
+    per_month = per_cell.groupBy("month_start").agg(F.sum("revenue").alias("__month_revenue"))
+    return per_cell.join(per_month, "month_start").select(
+        "month_start",
+        "category",
+        "n_transactions",
+        "revenue",
+        F.when(F.col("__month_revenue") != 0, F.col("revenue") / F.col("__month_revenue")).alias("share"),
+    )
+
+
+# Arrival lag buckets: (label, lowest lag in days, highest lag in days).
+LAG_BUCKETS = (
+    ("before_date", None, -1),
+    ("0", 0, 0),
+    ("1", 1, 1),
+    ("2-7", 2, 7),
+    ("8-30", 8, 30),
+    ("31-90", 31, 90),
+    ("91-365", 91, 365),
+    ("366+", 366, None),
+)
+
+
+def arrival_lag_distribution(loaded_staged: DataFrame) -> DataFrame:
+    """How long loaded transactions took to land, in whole days after the start of their date.
+
+    One row per lag bucket that occurs: n_transactions and the share of all
+    loaded rows.  Rows that landed before their own date (future-dated
+    entries) form the ``before_date`` bucket.
+    """
+    start = F.unix_date("transaction_date").cast("bigint") * F.lit(DAY_MICROS)
+    lag = F.floor((F.unix_micros("arrived_at") - start) / F.lit(DAY_MICROS))
+    bucket = None
+    for label, low, high in LAG_BUCKETS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (lag >= low)
+        if high is not None:
+            cond = cond & (lag <= high)
+        bucket = (F.when if bucket is None else bucket.when)(cond, F.lit(label))
+    order = F.create_map(*[x for i, (label, _, _) in enumerate(LAG_BUCKETS) for x in (F.lit(label), F.lit(i))])
+    counts = loaded_staged.groupBy(bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).alias("n_transactions"))
+    return (
+        with_grand_total(counts, "n_transactions", "__all")
+        .select(
+            "lag_bucket",
+            F.element_at(order, F.col("lag_bucket")).alias("bucket_order"),
+            "n_transactions",
+            (F.col("n_transactions") / F.col("__all")).alias("share"),
+        )
+        .orderBy("bucket_order")
+    )

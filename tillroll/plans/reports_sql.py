@@ -205,3 +205,32 @@ CATEGORY_AMOUNTS_SQL = with_cleaning(
 SELECT p.category, l.amount FROM loaded_transactions l JOIN clean_products p USING (product_id)
 """
 )
+
+CATEGORY_REVENUE_SHARE_BY_MONTH_SQL = with_cleaning(
+    """
+SELECT month_start, category, n_transactions, revenue, revenue / sum(revenue) OVER (PARTITION BY month_start) AS share
+FROM (
+  SELECT CAST(date_trunc('month', l.transaction_date) AS DATE) AS month_start, p.category,
+         count(*) AS n_transactions, sum(l.amount) AS revenue
+  FROM loaded_transactions l JOIN clean_products p USING (product_id) GROUP BY 1, 2
+)
+"""
+)
+
+ARRIVAL_LAG_DISTRIBUTION_SQL = with_cleaning(
+    """
+SELECT lag_bucket, bucket_order, count(*) AS n_transactions, count(*) / sum(count(*)) OVER () AS share
+FROM (
+  SELECT CASE WHEN lag < 0 THEN 'before_date' WHEN lag = 0 THEN '0' WHEN lag = 1 THEN '1'
+              WHEN lag <= 7 THEN '2-7' WHEN lag <= 30 THEN '8-30' WHEN lag <= 90 THEN '31-90'
+              WHEN lag <= 365 THEN '91-365' ELSE '366+' END AS lag_bucket,
+         CASE WHEN lag < 0 THEN 0 WHEN lag = 0 THEN 1 WHEN lag = 1 THEN 2 WHEN lag <= 7 THEN 3 WHEN lag <= 30 THEN 4
+              WHEN lag <= 90 THEN 5 WHEN lag <= 365 THEN 6 ELSE 7 END AS bucket_order
+  FROM (
+    SELECT CAST(floor((epoch_us(arrived_at) - epoch_us(CAST(transaction_date AS TIMESTAMP))) / 86400000000) AS BIGINT)
+             AS lag
+    FROM loaded_transactions
+  )
+) GROUP BY 1, 2 ORDER BY bucket_order
+"""
+)
