@@ -174,7 +174,7 @@ UNION ALL SELECT 'transactions', 'missing_date', NULL, count(*) FILTER (WHERE {m
 UNION ALL SELECT 'transactions', 'invalid_date', NULL,
   count(*) FILTER (WHERE ({_date_status('date')}) IN ('missing', 'unparseable', 'year_out_of_range'))
   FROM raw_transactions
-UNION ALL SELECT 'transactions', 'duplicate_rows', NULL, COALESCE(sum(n - 1), 0) FROM (
+UNION ALL SELECT 'transactions', 'duplicate_rows', NULL, CAST(COALESCE(sum(n - 1), 0) AS BIGINT) FROM (
   SELECT count(*) AS n FROM raw_transactions GROUP BY transaction_id, customer_id, product_id, amount, date
 )
 """

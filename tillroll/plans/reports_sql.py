@@ -148,7 +148,7 @@ FROM (
 
 LATE_ARRIVALS_SQL = with_cleaning(
     """
-SELECT transaction_id, transaction_date, arrived_at,
+SELECT transaction_id, transaction_date, timezone('UTC', arrived_at) AS arrived_at,
        CAST(floor((epoch_us(arrived_at) - epoch_us(CAST(transaction_date AS TIMESTAMP))) / 86400000000) AS BIGINT)
          AS lag_days
 FROM loaded_transactions

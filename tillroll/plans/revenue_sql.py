@@ -68,7 +68,9 @@ FROM revenue_prior o FULL OUTER JOIN fresh n ON o.customer_id = n.customer_id
 
 STALE_REVENUE_ROWS_SQL = with_cleaning(
     """
-SELECT * FROM revenue_prior WHERE customer_id NOT IN (SELECT customer_id FROM clean_customers)
+SELECT customer_id, customer_name, customer_email, total_transaction_amount,
+       timezone('UTC', created_at) AS created_at
+FROM revenue_prior WHERE customer_id NOT IN (SELECT customer_id FROM clean_customers)
 """
 )
 

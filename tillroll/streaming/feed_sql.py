@@ -40,20 +40,21 @@ feed_outcome AS (
 
 STREAM_CLEAN_TRANSACTIONS_SQL = with_cleaning(
     """
-SELECT transaction_id, customer_id, product_id, amount, transaction_date, arrived_at
+SELECT transaction_id, customer_id, product_id, amount, transaction_date, timezone('UTC', arrived_at) AS arrived_at
 FROM feed_outcome WHERE outcome = 'emitted'
 """,
     _FEED,
 )
 
 STREAM_REJECTED_ROWS_SQL = with_cleaning(
-    "SELECT row_pos, transaction_id, arrived_at, outcome AS reason FROM feed_outcome WHERE outcome <> 'emitted'",
+    "SELECT row_pos, transaction_id, timezone('UTC', arrived_at) AS arrived_at, outcome AS reason "
+    "FROM feed_outcome WHERE outcome <> 'emitted'",
     _FEED,
 )
 
 STREAM_CUSTOMER_REVENUE_SQL = with_cleaning(
     """
-SELECT customer_id, count(*) AS n_transactions, sum(amount) AS revenue, max(arrived_at) AS last_arrival
+SELECT customer_id, count(*) AS n_transactions, sum(amount) AS revenue, timezone('UTC', max(arrived_at)) AS last_arrival
 FROM feed_outcome WHERE outcome = 'emitted' GROUP BY customer_id
 """,
     _FEED,
