@@ -13,10 +13,24 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024, minimum: int = 200) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for an input of ``input_bytes``.
+
+    Aims at ``target_bytes`` of shuffled data per partition so that every
+    partition sorts in executor memory without heavy spilling; adaptive
+    execution then merges partitions that turn out small.  For 100 TB of
+    exports this gives about 400,000 partitions, so a large cluster should
+    rather raise ``target_bytes`` (and executor memory) than go far above
+    that count.
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "tillroll", conf: dict | None = None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
