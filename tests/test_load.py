@@ -9,7 +9,6 @@ import datetime as dt
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import helpers as H
 from tillroll.plans import revenue
