@@ -36,7 +36,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def run_time() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    """Now, to the second, as an aware UTC time (so it means the same in any session time zone)."""
+    return _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
 
 
 def _raw(spark: SparkSession, data_dir: str):

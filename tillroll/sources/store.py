@@ -131,7 +131,7 @@ class TableStore:
 
     def publish(self, staged: list[dict], tag: str | None = None) -> None:
         """Makes staged versions current, all of them in one manifest append."""
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        now = _dt.datetime.now(_dt.timezone.utc)
         rows = [(s["table_name"], s["version"], s["path"], now, tag, s.get("mode", REPLACE)) for s in staged]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.manifest_path
