@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.sources.csv import read_csv_text
+
 RAW_CUSTOMERS = "raw_customers"
 RAW_PRODUCTS = "raw_products"
 RAW_TRANSACTIONS = "raw_transactions"
@@ -72,17 +74,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, schema: T.StructType, defaults: Mapping[str, str] | None = None) -> DataFrame:
+def conform(
+    df: DataFrame, schema: T.StructType, defaults: Mapping[str, str] | None = None, lenient: bool = False
+) -> DataFrame:
     """Projects ``df`` onto ``schema`` by column name, casting each column.
 
     Columns missing from ``df`` take their value from ``defaults`` (a
     missing column without default is an error); extra columns are dropped.
+    With ``lenient``, text that does not convert to the declared type (a
+    product id of ``abc``) becomes NULL instead of failing the job.
     """
     defaults = defaults or {}
     cols = []
     for field in schema.fields:
         if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            col = F.col(field.name)
+            converted = col.try_cast(field.dataType) if lenient else col.cast(field.dataType)
+            cols.append(converted.alias(field.name))
         elif field.name in defaults:
             cols.append(F.lit(defaults[field.name]).cast(field.dataType).alias(field.name))
         else:
@@ -98,3 +106,12 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_exports(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
     return {n: read_raw(spark, data_dir, n) for n in names}
+
+
+def read_export_csv(spark: SparkSession, path: str | Sequence[str], name: str) -> DataFrame:
+    """A raw export from headered CSV: read as text by column name, then conformed.
+
+    Null tokens become NULL, columns bind by header name, and text that does
+    not fit a declared numeric or timestamp type becomes NULL.
+    """
+    return conform(read_csv_text(spark, path), RAW_SCHEMAS[name], OPTIONAL_COLUMNS.get(name), lenient=True)
