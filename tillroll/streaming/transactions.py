@@ -31,6 +31,8 @@ to the ``daily_revenue_final`` table.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,10 +77,20 @@ def batch_tag(batch_id: int) -> str:
 class TransactionFeed:
     """Outputs and state of one streaming load, all below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, late_days: int = 30):
+    def __init__(self, spark: SparkSession, root: str, late_days: int = 30, dedup_horizon_days: int | None = None):
+        """``dedup_horizon_days`` bounds how far back ids are remembered.
+
+        ``None`` (the default) remembers every kept id for ever, which is what
+        "a later row of a kept id is never emitted" requires; each batch then
+        reads the whole kept-id history.  With a horizon, a batch reads only
+        the history parts that landed within that many days before it, so
+        the cost per batch stops growing with the history, and a repeat that
+        lands later than the horizon is treated as new.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self.late_days = late_days
+        self.dedup_horizon_days = dedup_horizon_days
         self.state = TableStore(spark, f"{self.root}/state")
 
     @property
@@ -124,8 +136,14 @@ class TransactionFeed:
         """Classifies one micro-batch and publishes all its outputs in one manifest append."""
         spark = self.spark
         tag = batch_tag(batch_id)
-        if self.state.paths("classified", tag_below=tag):
-            seen_ids = self.state.read("classified", tag_below=tag).where(F.col("kept")).select("transaction_id")
+        since = None
+        if self.dedup_horizon_days is not None:
+            first_arrival = batch.agg(F.min("arrived_at").alias("t")).first()["t"]
+            if first_arrival is not None:
+                since = first_arrival - _dt.timedelta(days=self.dedup_horizon_days)
+        history = self.state.paths("classified", tag_below=tag, since=since)
+        if history:
+            seen_ids = spark.read.parquet(*history).where(F.col("kept")).select("transaction_id")
         else:
             seen_ids = spark.createDataFrame([], "transaction_id string")
         classified = classify_batch(
@@ -133,6 +151,8 @@ class TransactionFeed:
         ).withColumn("batch", F.lit(batch_id).cast("bigint"))
         staged = [self.state.stage("classified", classified, APPEND)]
         done = spark.read.parquet(staged[0]["path"])
+        # The part's latest arrival lets later batches skip it beyond a horizon.
+        staged[0]["high_watermark"] = done.agg(F.max("arrived_at").alias("t")).first()["t"]
 
         emitted_part = self.state.stage(
             "emitted", done.where(F.col("outcome") == EMITTED).select(*EMITTED_COLUMNS), APPEND
