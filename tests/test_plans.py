@@ -47,8 +47,11 @@ def plan_text(df) -> str:
 def test_plan_stays_in_the_jvm_and_partitions_windows(spark, tiny_dir, name):
     plan = plan_text(getattr(jobs, name)(spark, tiny_dir))
     assert not any(node in plan for node in PYTHON_NODES)
-    unpartitioned = re.findall(r"Window \[[^\n]*?\], \[\], \[", plan)
-    if name not in SMALL_GLOBAL_WINDOWS:
+    # A window spec that starts with a sort order (or with the frame) has no partition key.
+    unpartitioned = re.findall(r"windowspecdefinition\((?:[^,()]* (?:ASC|DESC)|specifiedwindowframe)", plan)
+    if name in SMALL_GLOBAL_WINDOWS:
+        assert unpartitioned
+    else:
         assert not unpartitioned, unpartitioned[:1]
 
 
