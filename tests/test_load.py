@@ -122,5 +122,7 @@ def test_store_appends_and_republished_parts(spark):
     store.append("t", spark.range(3, 5), tag="b")
     store.append("t", spark.range(3, 5), tag="b")
     assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 3, 4]
+    store.compact("t")
+    assert len(store.paths("t")) == 1 and sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 3, 4]
     store.replace("t", spark.range(1))
     assert store.read("t").count() == 1

@@ -164,6 +164,14 @@ class TableStore:
         self.publish([staged], tag)
         return staged
 
+    def compact(self, table: str, tag: str | None = None) -> dict:
+        """Rewrites the current content of ``table`` (base plus appended parts) as one version.
+
+        A table fed by many small appends (a stream's history) is read from
+        one folder afterwards instead of hundreds; the parts themselves stay.
+        """
+        return self.replace(table, self.read(table), tag)
+
     def create_if_absent(self, table: str, schema: T.StructType) -> bool:
         """Publishes an empty version with ``schema`` when ``table`` has none yet."""
         return bool(self.create_all_if_absent({table: schema}))
