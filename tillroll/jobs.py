@@ -52,18 +52,22 @@ def _tables(spark: SparkSession, data_dir: str) -> CleanTables:
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers that pass the email rules, first row per email, then per customer id."""
     return cleaning.clean_customers(read_raw(spark, data_dir, RAW_CUSTOMERS))
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with standard categories, first row per id and per (name, category), valid price."""
     return cleaning.clean_products(read_raw(spark, data_dir, RAW_PRODUCTS))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions with a parsed, year-bounded date, first row per id, valid amount."""
     return cleaning.clean_transactions(read_raw(spark, data_dir, RAW_TRANSACTIONS))
 
 
 def loaded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions whose customer and product survived cleaning: what the load stores."""
     return _tables(spark, data_dir).loaded_out()
 
 
@@ -71,6 +75,7 @@ def loaded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the whole load into a new store and returns the produced-against-stored reconciliation."""
     store = TableStore(spark, run_folder(spark, "etl_load"))
     return run_load(spark, store, *_raw(spark, data_dir), load_time=run_time())
 
@@ -88,11 +93,13 @@ def _load_and_refresh(spark: SparkSession, data_dir: str, job: str) -> tuple[Tab
 
 
 def customer_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored revenue table after the load and the keyed merge of fresh revenue into the prior table."""
     store, _ = _load_and_refresh(spark, data_dir, "customer_revenue_refresh")
     return store.read(revenue.REVENUE_TABLE)
 
 
 def customer_revenue_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per cleaned customer written from scratch (0.0 for customers without purchases)."""
     tables = _tables(spark, data_dir)
     store = TableStore(spark, run_folder(spark, "customer_revenue_rebuild"))
     fresh = revenue.fresh_revenue(tables.customers_out(), tables.loaded_out())
@@ -101,37 +108,44 @@ def customer_revenue_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_revenue_exact_cents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per cleaned customer as exact decimal cents, independent of row order."""
     tables = _tables(spark, data_dir)
     return revenue.exact_cents_revenue(tables.customers_out(), tables.loaded_out())
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest totals of the merged revenue table, with the amount formatted as money."""
     store, _ = _load_and_refresh(spark, data_dir, "top_customers_by_revenue")
     return revenue.top_customers(store.read(revenue.REVENUE_TABLE), 5)
 
 
 def revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the merged revenue table with its position by total, highest first."""
     store, _ = _load_and_refresh(spark, data_dir, "revenue_ranking")
     return revenue.ranking(store.read(revenue.REVENUE_TABLE))
 
 
 def loaded_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the stored tables after the load and the revenue merge, read back from storage."""
     store, _ = _load_and_refresh(spark, data_dir, "loaded_table_counts")
     return stored_table_counts(spark, store)
 
 
 def revenue_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the revenue merge does to each customer: inserted, updated, unchanged or kept stale."""
     tables = _tables(spark, data_dir)
     fresh = revenue.fresh_revenue(tables.customers_out(), tables.loaded_out())
     return revenue.merge_changes(read_raw(spark, data_dir, REVENUE_PRIOR), fresh)
 
 
 def stale_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior revenue rows of customers that are no longer among the cleaned customers."""
     customers = cleaning.clean_customers(read_raw(spark, data_dir, RAW_CUSTOMERS))
     return revenue.stale_rows(read_raw(spark, data_dir, REVENUE_PRIOR), customers)
 
 
 def revenue_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded amounts against fresh revenue totals, PASS when they agree."""
     tables = _tables(spark, data_dir)
     fresh = revenue.fresh_revenue(tables.customers_out(), tables.loaded_out())
     return revenue.balance_check(tables.loaded_out(), fresh)
@@ -141,84 +155,102 @@ def revenue_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, transactions and distinct buyers per standard category."""
     t = _tables(spark, data_dir)
     return reports.revenue_by_category(t.loaded_out(), t.products_out())
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, transactions and distinct buyers per calendar month of the transaction date."""
     return reports.revenue_by_month(_tables(spark, data_dir).loaded_out())
 
 
 def revenue_by_customer_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and transactions per customer and calendar month."""
     return reports.revenue_by_customer_month(_tables(spark, data_dir).loaded_out())
 
 
 def product_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per cleaned product (zero for products never sold), with first and last sale."""
     t = _tables(spark, data_dir)
     return reports.product_revenue_summary(t.products_out(), t.loaded_out())
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten cleaned products with the highest revenue."""
     t = _tables(spark, data_dir)
     return reports.top_products_by_revenue(reports.product_revenue_summary(t.products_out(), t.loaded_out()))
 
 
 def top_customers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five biggest spenders in each standard category."""
     t = _tables(spark, data_dir)
     return reports.top_customers_per_category(t.loaded_out(), t.products_out())
 
 
 def customer_purchase_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last purchase, purchase count, active days and average amount per buying customer."""
     return reports.customer_purchase_span(_tables(spark, data_dir).loaded_out())
 
 
 def category_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product count and price statistics per standard category of the clean catalogue."""
     return reports.category_price_summary(clean_products(spark, data_dir))
 
 
 def customer_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, distinct products and amount per cleaned customer, zero when none."""
     t = _tables(spark, data_dir)
     return reports.customer_purchase_counts(t.customers_out(), t.loaded_out())
 
 
 def customers_without_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned customers without any loaded transaction."""
     t = _tables(spark, data_dir)
     return reports.customers_without_purchases(t.customers_out(), t.loaded_out())
 
 
 def purchase_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cleaned customers made 0, 1, 2, ... purchases, with their revenue."""
     t = _tables(spark, data_dir)
     return reports.purchase_count_distribution(reports.customer_purchase_counts(t.customers_out(), t.loaded_out()))
 
 
 def email_domain_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned customers and their revenue per email domain."""
     t = _tables(spark, data_dir)
     return reports.email_domain_customer_counts(revenue.fresh_revenue(t.customers_out(), t.loaded_out()))
 
 
 def future_dated_loaded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded transactions dated after the run date, with how many days ahead."""
     return reports.future_dated(_tables(spark, data_dir).loaded_out())
 
 
 def partial_duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of loaded transactions repeating customer, product and amount under other ids."""
     return reports.partial_duplicates(_tables(spark, data_dir).loaded_out())
 
 
 def first_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers and revenue per first-purchase month, followed month by month."""
     return reports.first_purchase_cohorts(_tables(spark, data_dir).loaded_out())
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded transactions that landed more than thirty days after their date."""
     return reports.late_arrivals(_tables(spark, data_dir).loaded)
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions dropped by the reference check, with which reference was missing."""
     t = _tables(spark, data_dir)
     clean_tx = t.transactions.select(*cleaning.TRANSACTION_COLUMNS)
     return reports.orphan_transactions(clean_tx, t.customers_out(), t.products_out())
 
 
 def orphan_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphans split by whether the missing customer or product was cleaned away or never existed."""
     raw_c, raw_p, raw_t = _raw(spark, data_dir)
     t = CleanTables.from_raw(raw_c, raw_p, raw_t)
     clean_tx = t.transactions.select(*cleaning.TRANSACTION_COLUMNS)
@@ -227,19 +259,23 @@ def orphan_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per month (HyperLogLog++), with exact transaction counts."""
     return reports.approx_distinct_customers_by_month(_tables(spark, data_dir).loaded_out())
 
 
 def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate amount quartiles and 95th percentile per standard category."""
     t = _tables(spark, data_dir)
     return reports.approx_amount_quantiles_by_category(t.loaded_out(), t.products_out())
 
 
 def approx_heavy_hitter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers holding at least one percent of the loaded transactions."""
     return reports.heavy_hitter_customers(_tables(spark, data_dir).loaded_out())
 
 
 def audit_sample_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one-percent sample of loaded transactions decided by seed and transaction id."""
     return reports.audit_sample(_tables(spark, data_dir).loaded_out(), seed=42)
 
 
@@ -247,72 +283,89 @@ def audit_sample_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def email_validity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw customer email classified as missing, denied, bad_format or valid."""
     return profiling.email_validity_flags(read_raw(spark, data_dir, RAW_CUSTOMERS))
 
 
 def standardized_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw product category next to its standard spelling."""
     return profiling.standardized_categories(read_raw(spark, data_dir, RAW_PRODUCTS))
 
 
 def category_spelling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each raw category spelling occurs, most frequent first."""
     return profiling.category_spelling_counts(read_raw(spark, data_dir, RAW_PRODUCTS))
 
 
 def parsed_transaction_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw transaction date with its parsed value and defect class."""
     return profiling.parsed_transaction_dates(read_raw(spark, data_dir, RAW_TRANSACTIONS))
 
 
 def date_defect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transaction dates counted per defect class and digit layout."""
     return profiling.date_defect_counts(read_raw(spark, data_dir, RAW_TRANSACTIONS))
 
 
 def parsed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw transaction amount with its parsed value and defect class."""
     return profiling.parsed_amounts(read_raw(spark, data_dir, RAW_TRANSACTIONS))
 
 
 def parsed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw product price with its parsed value and defect class."""
     return profiling.parsed_prices(read_raw(spark, data_dir, RAW_PRODUCTS))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of raw transaction rows identical in all data columns."""
     return profiling.exact_duplicate_groups(read_raw(spark, data_dir, RAW_TRANSACTIONS))
 
 
 def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids whose raw rows disagree in content."""
     return profiling.conflicting_transaction_ids(read_raw(spark, data_dir, RAW_TRANSACTIONS))
 
 
 def product_name_category_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products collapsed by the name-and-category rule, with the surviving id."""
     return profiling.product_name_category_duplicates(read_raw(spark, data_dir, RAW_PRODUCTS))
 
 
 def shared_email_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid emails (exact or ignoring case) used by more than one customer id."""
     return profiling.shared_email_customers(read_raw(spark, data_dir, RAW_CUSTOMERS))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids linked through shared emails into connected clusters."""
     return profiling.customer_identity_clusters(read_raw(spark, data_dir, RAW_CUSTOMERS))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values that occur more than once in the raw exports."""
     return profiling.duplicate_key_report(*_raw(spark, data_dir))
 
 
 def null_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs, empty strings, blanks and null-token texts per raw text column."""
     c, p, t = _raw(spark, data_dir)
     return profiling.null_token_counts({RAW_CUSTOMERS: c, RAW_PRODUCTS: p, RAW_TRANSACTIONS: t})
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact rows and NULLs and estimated distinct values per raw column."""
     c, p, t = _raw(spark, data_dir)
     return profiling.approx_distinct_counts({RAW_CUSTOMERS: c, RAW_PRODUCTS: p, RAW_TRANSACTIONS: t})
 
 
 def daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transaction rows landed per UTC day, with parseable and late counts."""
     return profiling.daily_arrivals(read_raw(spark, data_dir, RAW_TRANSACTIONS))
 
 
 def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defect counts of the raw exports: emails, dates, category spellings, exact repeats."""
     return profiling.raw_quality_profile(*_raw(spark, data_dir))
 
 
@@ -320,16 +373,19 @@ def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row the load does not keep, with the first rule that removed it, as a stored table."""
     store = TableStore(spark, run_folder(spark, "rejected_rows_quarantine"))
     store.replace("quarantine", quarantine.rejected_rows(*_raw(spark, data_dir)))
     return store.read("quarantine")
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows left after each cleaning stage, per dataset."""
     return quarantine.stage_row_counts(*_raw(spark, data_dir))
 
 
 def required_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the required columns of the tables the load would write."""
     return quarantine.required_column_nulls(_tables(spark, data_dir))
 
 
@@ -367,6 +423,7 @@ def raw_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_loaded_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded transactions exported as headered CSV and read back as text."""
     store = TableStore(spark, run_folder(spark, "export_loaded_transactions_csv"))
     loaded = _tables(spark, data_dir).loaded_out()
     return read_csv_text(spark, export_csv(store, "transactions_csv", loaded), loaded.columns)
@@ -383,14 +440,17 @@ def generate_dirty_test_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend segments of the cleaned customers."""
     t = _tables(spark, data_dir)
     return rfm_segments(t.customers_out(), t.loaded_out())
 
 
 def category_revenue_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month and category with the category's share of the month."""
     t = _tables(spark, data_dir)
     return reports.category_revenue_share_by_month(t.loaded_out(), t.products_out())
 
 
 def arrival_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded transactions by how many days after their date they landed."""
     return reports.arrival_lag_distribution(_tables(spark, data_dir).loaded)
