@@ -65,3 +65,8 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(links, "node string, link string")
     got = {r.node: r.component for r in connected_components(df, "node", "link").collect()}
     assert got == want
+
+
+def test_keep_first_treats_null_keys_as_one_group(spark):
+    df = spark.createDataFrame([(None, 3), ("a", 2), (None, 1), ("a", 5)], "k string, row_pos long")
+    assert sorted((r.k or "", r.row_pos) for r in keep_first(df, ["k"]).collect()) == [("", 1), ("a", 2)]
