@@ -126,3 +126,16 @@ def test_store_appends_and_republished_parts(spark):
     assert len(store.paths("t")) == 1 and sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 3, 4]
     store.replace("t", spark.range(1))
     assert store.read("t").count() == 1
+
+
+def test_load_history_lists_every_version(spark, tiny_dir):
+    from tillroll import jobs
+
+    rows = jobs.load_history(spark, tiny_dir).collect()
+    by_table = {}
+    for r in rows:
+        by_table.setdefault(r.table_name, []).append(r)
+    assert set(by_table) == {"customers", "products", "transactions"}
+    for versions in by_table.values():
+        assert [r.is_current for r in versions] == [False, False, True]
+        assert versions[0].n_rows == 0 and versions[1].n_rows == versions[2].n_rows > 0

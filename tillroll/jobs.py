@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans import cleaning, profiling, quarantine, reports, revenue
+from tillroll.plans import load as loading
 from tillroll.plans.cleaning import CleanTables
 from tillroll.plans.load import run_load, stored_table_counts
 from tillroll.plans.segments import rfm_segments
@@ -454,3 +455,12 @@ def category_revenue_share_by_month(spark: SparkSession, data_dir: str) -> DataF
 def arrival_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded transactions by how many days after their date they landed."""
     return reports.arrival_lag_distribution(_tables(spark, data_dir).loaded)
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions left by a load and its rerun on the same exports, with row counts per version."""
+    store = TableStore(spark, run_folder(spark, "load_history"))
+    raw = _raw(spark, data_dir)
+    run_load(spark, store, *raw, load_time=run_time())
+    run_load(spark, store, *raw, load_time=run_time())
+    return loading.load_history(spark, store)
