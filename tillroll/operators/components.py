@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import shared_dir
+
 
 class ComponentsDidNotConverge(RuntimeError):
     pass
@@ -32,6 +34,7 @@ def connected_components(
     ``max_rounds`` only guards against a runaway job: reaching it raises
     :class:`ComponentsDidNotConverge` instead of returning partial labels.
     """
+    shared_dir(links.sparkSession)  # checkpoints need the session's shared folder
     edges = links.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct()
     edges = edges.checkpoint()
     labels = links.select(node).where(F.col(node).isNotNull()).distinct().withColumn(label, F.col(node))
