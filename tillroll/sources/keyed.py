@@ -1,0 +1,85 @@
+"""A keyed table kept as hash buckets, so an update rewrites only the buckets it touches.
+
+Rows are spread over ``buckets`` buckets by a hash of the key.  Each bucket is
+its own versioned table in a :class:`~tillroll.sources.store.TableStore`
+(``<name>/bucket=<n>``).  An update with a batch of changed keys reads the
+current version of just the buckets those keys hash to, merges, and writes
+the new versions of all of them in one partitioned write.  A batch that
+touches few keys rewrites little, however large the table is; the number of
+touched buckets is at most ``buckets``, so that list is always small.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tillroll.sources.store import TableStore
+
+_BUCKET = "__bucket"
+
+
+class KeyedBuckets:
+    def __init__(self, store: TableStore, name: str, key: str, schema: T.StructType, buckets: int = 64):
+        self.store = store
+        self.spark: SparkSession = store.spark
+        self.name = name
+        self.key = key
+        self.schema = schema
+        self.buckets = buckets
+
+    def bucket_of(self, col: str | None = None) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+
+    def table(self, bucket: int) -> str:
+        return f"{self.name}/bucket={bucket:05d}"
+
+    def _paths(self, tag_below: str | None = None, buckets=None) -> list[str]:
+        names = [self.table(b) for b in buckets] if buckets is not None else self.store.tables(f"{self.name}/bucket=")
+        paths = []
+        for table in names:
+            row = self.store.current(table, tag_below=tag_below)
+            if row is not None:
+                paths.append(row["path"])
+        return paths
+
+    def read(self, tag_below: str | None = None) -> DataFrame:
+        """The whole table: the current version of every bucket."""
+        paths = self._paths(tag_below)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def stage_update(
+        self, delta: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], tag: str
+    ) -> list[dict]:
+        """Stages new versions of the buckets ``delta`` touches; publish them with ``tag``.
+
+        ``merge(old_rows, delta)`` returns the new rows of the touched buckets
+        from their current rows (as of versions tagged below ``tag``) and the
+        changes.
+        """
+        touched = sorted(r[0] for r in delta.select(self.bucket_of().alias("b")).distinct().collect())
+        if not touched:
+            return []
+        paths = self._paths(tag_below=tag, buckets=touched)
+        old = (
+            self.spark.read.schema(self.schema).parquet(*paths)
+            if paths
+            else self.spark.createDataFrame([], self.schema)
+        )
+        merged = merge(old, delta).withColumn(_BUCKET, self.bucket_of())
+        reserved = self.store.reserve(self.name)
+        merged.write.mode("errorifexists").partitionBy(_BUCKET).parquet(reserved["path"])
+        return [
+            {
+                "table_name": self.table(b),
+                "version": reserved["version"],
+                "path": f"{reserved['path']}/{_BUCKET}={b}",
+                "mode": "replace",
+            }
+            for b in touched
+        ]

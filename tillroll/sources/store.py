@@ -84,6 +84,11 @@ class TableStore:
         """All published versions of ``table``, oldest first."""
         return self.spark.createDataFrame(self._entries(table), MANIFEST_SCHEMA)
 
+    def tables(self, prefix: str = "") -> list[str]:
+        """Names of the published tables that start with ``prefix``."""
+        self._entries("")
+        return sorted({r["table_name"] for r in self._rows or [] if r["table_name"].startswith(prefix)})
+
     def last_tag(self, table: str) -> str | None:
         row = self.current(table)
         return None if row is None else row["tag"]

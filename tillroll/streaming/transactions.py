@@ -10,7 +10,9 @@ Landed transaction files are read as a stream with the declared raw schema
 2. Emitted rows become a new part of ``emitted`` (append-only) and stopped
    rows, with their reason, a new part of ``rejected`` (the quarantine sink).
 3. Revenue per customer and daily revenue are keyed tables; each batch merges
-   its per-key aggregates into the version left by the previous batch.
+   its per-key aggregates into the version left by the previous batch.  The
+   revenue table is kept as hash buckets of customers, and a batch rewrites
+   only the buckets of the customers it saw.
 4. All of it is published in one manifest append tagged with the batch id.
 
 Nothing is overwritten or deleted.  When the query restarts from its
@@ -39,6 +41,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources.raw import RAW_SCHEMAS, RAW_TRANSACTIONS
+from tillroll.sources.keyed import KeyedBuckets
 from tillroll.sources.store import APPEND, TableStore
 from tillroll.streaming.classify import EMITTED, classify_batch
 
@@ -77,7 +80,14 @@ def batch_tag(batch_id: int) -> str:
 class TransactionFeed:
     """Outputs and state of one streaming load, all below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, late_days: int = 30, dedup_horizon_days: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        late_days: int = 30,
+        dedup_horizon_days: int | None = None,
+        revenue_buckets: int = 64,
+    ):
         """``dedup_horizon_days`` bounds how far back ids are remembered.
 
         ``None`` (the default) remembers every kept id for ever, which is what
@@ -86,11 +96,15 @@ class TransactionFeed:
         the history parts that landed within that many days before it, so
         the cost per batch stops growing with the history, and a repeat that
         lands later than the horizon is treated as new.
+
+        ``revenue_buckets`` is the number of hash buckets of the keyed revenue
+        table; a batch rewrites only the buckets of the customers it touches.
         """
         self.spark = spark
         self.root = root.rstrip("/")
         self.late_days = late_days
         self.dedup_horizon_days = dedup_horizon_days
+        self.revenue_buckets = revenue_buckets
         self.state = TableStore(spark, f"{self.root}/state")
 
     @property
@@ -108,8 +122,12 @@ class TransactionFeed:
     def rejected(self) -> DataFrame:
         return self.state.read("rejected").select("row_pos", "transaction_id", "arrived_at", "reason")
 
+    @property
+    def revenue_table(self) -> KeyedBuckets:
+        return KeyedBuckets(self.state, "stream_customer_revenue", "customer_id", REVENUE_SCHEMA, self.revenue_buckets)
+
     def customer_revenue(self) -> DataFrame:
-        return self.state.read("stream_customer_revenue").select(
+        return self.revenue_table.read().select(
             "customer_id", "n_transactions", F.col("revenue").cast("double").alias("revenue"), "last_arrival"
         )
 
@@ -168,7 +186,7 @@ class TransactionFeed:
             )
         )
         emitted = spark.read.parquet(emitted_part["path"])
-        staged.append(self._merge_customer_revenue(emitted, batch_id))
+        staged += self._merge_customer_revenue(emitted, batch_id)
         staged += self._merge_daily_revenue(emitted, done, batch_id)
         # One append publishes the batch: readers see all of its outputs or
         # none.  A replayed batch publishes again under the same tag, which
@@ -181,20 +199,25 @@ class TransactionFeed:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(row["path"])
 
-    def _merge_customer_revenue(self, emitted: DataFrame, batch_id: int) -> dict:
-        old = self._previous("stream_customer_revenue", REVENUE_SCHEMA, batch_id)
+    def _merge_customer_revenue(self, emitted: DataFrame, batch_id: int) -> list[dict]:
+        """New versions of the revenue buckets holding this batch's customers."""
         delta = emitted.groupBy("customer_id").agg(
             F.count(F.lit(1)).alias("d_n"),
             F.sum(F.col("amount").cast("decimal(20,8)")).alias("d_rev"),
             F.max("arrived_at").alias("d_last"),
         )
-        merged = old.join(delta, "customer_id", "full").select(
-            "customer_id",
-            (F.coalesce("n_transactions", F.lit(0)) + F.coalesce("d_n", F.lit(0))).cast("bigint").alias("n_transactions"),
-            (F.coalesce("revenue", F.lit(0)) + F.coalesce("d_rev", F.lit(0))).cast(STATE_MONEY).alias("revenue"),
-            F.greatest("last_arrival", "d_last").alias("last_arrival"),
-        )
-        return self.state.stage("stream_customer_revenue", merged)
+
+        def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
+            return old.join(changes, "customer_id", "full").select(
+                "customer_id",
+                (F.coalesce("n_transactions", F.lit(0)) + F.coalesce("d_n", F.lit(0)))
+                .cast("bigint")
+                .alias("n_transactions"),
+                (F.coalesce("revenue", F.lit(0)) + F.coalesce("d_rev", F.lit(0))).cast(STATE_MONEY).alias("revenue"),
+                F.greatest("last_arrival", "d_last").alias("last_arrival"),
+            )
+
+        return self.revenue_table.stage_update(delta, merge, batch_tag(batch_id))
 
     def _merge_daily_revenue(self, emitted: DataFrame, classified: DataFrame, batch_id: int) -> list[dict]:
         old_clock = self._previous("stream_clock", CLOCK_SCHEMA, batch_id)
