@@ -401,8 +401,12 @@ def incremental_transaction_load(spark: SparkSession, data_dir: str) -> DataFram
     raw_c, raw_p, raw_t = _raw(spark, data_dir)
     tables = CleanTables.from_raw(raw_c, raw_p, raw_t)
     store = TableStore(spark, run_folder(spark, "incremental_transaction_load"))
-    store.replace("dim_customers", tables.customers.select("customer_id"))
-    store.replace("dim_products", tables.products.select("product_id"))
+    store.publish(
+        [
+            store.stage("dim_customers", tables.customers.select("customer_id")),
+            store.stage("dim_products", tables.products.select("product_id")),
+        ]
+    )
     customers, products = store.read("dim_customers"), store.read("dim_products")
     middle = raw_t.select(F.percentile_approx(F.unix_date(arrival_day()), 0.5).alias("d")).first()["d"]
     loader = IncrementalLoader(spark, store)
