@@ -25,9 +25,3 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_
     """The first row (lowest ``order``) of every distinct ``keys`` value."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
-
-
-def later_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_pos",)) -> DataFrame:
-    """Every row that is *not* the first of its key, i.e. what :func:`keep_first` drops."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
-    return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) > 1).drop(_RN)
