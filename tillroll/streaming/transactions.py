@@ -273,20 +273,27 @@ def start_feed(
     clean_customers: DataFrame,
     clean_products: DataFrame,
     max_files_per_trigger: int = 1,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Starts the streaming load over ``landing_dir``; processes what is there, then stops."""
+    """Starts the streaming load over ``landing_dir``.
+
+    By default it processes the files already landed and stops; with
+    ``processing_time`` (for example ``"1 minute"``) it keeps running and
+    picks up new files on that schedule.  Files are taken oldest first,
+    ``max_files_per_trigger`` per micro-batch.
+    """
     feed.prepare_dimensions(clean_customers, clean_products)
     stream = (
         spark.readStream.schema(RAW_SCHEMAS[RAW_TRANSACTIONS])
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing_dir)
     )
-    return (
-        stream.writeStream.foreachBatch(feed.process_batch)
-        .option("checkpointLocation", feed.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(feed.process_batch).option("checkpointLocation", feed.checkpoint)
+    if processing_time is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
 def stage_counts_by_arrival_day(feed: TransactionFeed) -> DataFrame:
