@@ -85,6 +85,7 @@ CASES = {
         reports_sql.CATEGORY_REVENUE_SHARE_BY_MONTH_SQL,
     ),
     "arrival_lag_distribution": (jobs.arrival_lag_distribution, reports_sql.ARRIVAL_LAG_DISTRIBUTION_SQL),
+    "revenue_by_domain_month": (jobs.revenue_by_domain_month, reports_sql.REVENUE_BY_DOMAIN_MONTH_SQL),
 }
 
 

@@ -468,3 +468,9 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     run_load(spark, store, *raw, load_time=run_time())
     run_load(spark, store, *raw, load_time=run_time())
     return loading.load_history(spark, store)
+
+
+def revenue_by_domain_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, transactions and buyers per customer email domain and calendar month."""
+    t = _tables(spark, data_dir)
+    return reports.revenue_by_domain_month(t.customers_out(), t.loaded_out())

@@ -370,3 +370,25 @@ def arrival_lag_distribution(loaded_staged: DataFrame) -> DataFrame:
         )
         .orderBy("bucket_order")
     )
+
+
+def revenue_by_domain_month(customers: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Revenue, transactions and buyers per email domain and calendar month.
+
+    Transactions are summed per (customer, month) first, so the join to the
+    customers' domains pairs one row per customer and month with one row per
+    customer.
+    """
+    per_customer_month = loaded.groupBy("customer_id", month_start().alias("month_start")).agg(
+        F.count(F.lit(1)).alias("__n"), exact_sum("amount").alias("__revenue")
+    )
+    domains = customers.select("customer_id", email_domain("email").alias("domain"))
+    return (
+        per_customer_month.join(domains, "customer_id")
+        .groupBy("domain", "month_start")
+        .agg(
+            F.sum("__n").cast("bigint").alias("n_transactions"),
+            F.count(F.lit(1)).alias("n_customers"),
+            exact_sum("__revenue").alias("revenue"),
+        )
+    )

@@ -234,3 +234,13 @@ FROM (
 ) GROUP BY 1, 2 ORDER BY bucket_order
 """
 )
+
+REVENUE_BY_DOMAIN_MONTH_SQL = with_cleaning(
+    r"""
+SELECT regexp_replace(lower(regexp_extract(c.email, '[^@]*$')), '\n$', '') AS domain,
+       CAST(date_trunc('month', l.transaction_date) AS DATE) AS month_start,
+       count(*) AS n_transactions, count(DISTINCT l.customer_id) AS n_customers, sum(l.amount) AS revenue
+FROM loaded_transactions l JOIN clean_customers c USING (customer_id)
+GROUP BY 1, 2
+"""
+)
