@@ -12,10 +12,13 @@ Sub-packages:
   categories, money.
 * ``operators``  reusable DataFrame operators: keep-first de-duplication,
   reference checks, ranking, connected components, constraint checks.
-* ``sources``    reading raw tables, CSV import/export, a versioned table store.
+* ``sources``    reading raw tables, CSV import/export, a versioned table store
+  with all-or-nothing publishing, hash-bucketed keyed tables.
 * ``plans``      the jobs themselves: cleaning, loading, revenue, reports,
   profiling, quarantine, segmentation, synthetic data.
 * ``streaming``  continuous and incremental loading of the transaction feed.
+* ``jobs``       one ready-to-run ``(spark, data_dir)`` function per job.
+* ``session``    recommended settings, shuffle sizing, the shared working folder.
 """
 
-__all__ = ["functions", "operators", "sources", "plans", "streaming"]
+__all__ = ["functions", "operators", "sources", "plans", "streaming", "jobs", "session"]

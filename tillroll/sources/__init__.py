@@ -1 +1 @@
-"""Reading raw exports, CSV import and export, and the versioned table store."""
+"""Reading raw exports, CSV import and export, the versioned table store and keyed tables."""
