@@ -89,3 +89,14 @@ FROM feed_outcome WHERE outcome = 'emitted'
 """,
     _FEED,
 )
+
+STREAM_LATE_ROWS_BY_DAY_SQL = with_cleaning(
+    """
+SELECT transaction_date AS day, count(*) AS n_late, max(CAST(floor(lag / 86400000000) AS BIGINT)) AS max_lag_days
+FROM (
+  SELECT transaction_date, epoch_us(arrived_at) - epoch_us(CAST(transaction_date AS TIMESTAMP)) AS lag
+  FROM feed_outcome WHERE outcome = 'emitted'
+) WHERE lag > 31 * 86400000000 GROUP BY transaction_date
+""",
+    _FEED,
+)

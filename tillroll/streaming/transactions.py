@@ -300,3 +300,25 @@ def stage_counts_by_arrival_day(feed: TransactionFeed) -> DataFrame:
     """Rows landed per UTC arrival day, split by outcome (emitted or reason)."""
     day = F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / F.lit(DAY_MICROS)).cast("int"))
     return feed.classified().groupBy(day.alias("arrival_day"), "outcome").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def late_rows_by_day(feed: TransactionFeed) -> DataFrame:
+    """Per transaction day, the emitted rows that landed after the day closed.
+
+    ``n_late`` counts them; ``max_lag_days`` is the longest wait, in whole
+    days after the start of the transaction day.  Days without late rows are
+    left out.  Sizing the cutoff starts here: a longer cutoff keeps these
+    rows in their day's revenue at the cost of closing days later.
+    """
+    start = F.unix_date("transaction_date").cast("bigint") * F.lit(DAY_MICROS)
+    lag = F.unix_micros("arrived_at") - start
+    cutoff = F.lit((1 + feed.late_days) * DAY_MICROS)
+    return (
+        feed.emitted()
+        .where(lag > cutoff)
+        .groupBy(F.col("transaction_date").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_late"),
+            F.max(F.floor(lag / F.lit(DAY_MICROS))).cast("bigint").alias("max_lag_days"),
+        )
+    )
