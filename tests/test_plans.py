@@ -33,6 +33,10 @@ JOBS = [
     "stage_row_counts",
     "category_revenue_share_by_month",
     "arrival_lag_distribution",
+    "revenue_by_domain_month",
+    "email_domain_customer_counts",
+    "customer_purchase_counts",
+    "orphan_transactions",
 ]
 
 
