@@ -57,6 +57,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._rows: list | None = None
+        self._by_table: dict[str, list] = {}
 
     @property
     def manifest_path(self) -> str:
@@ -78,7 +79,10 @@ class TableStore:
         if self._rows is None:
             m = self._manifest()
             self._rows = [] if m is None else [r.asDict() for r in m.collect()]
-        return sorted((r for r in self._rows if r["table_name"] == table), key=lambda r: r["version"])
+            self._by_table = {}
+            for r in sorted(self._rows, key=lambda r: r["version"]):
+                self._by_table.setdefault(r["table_name"], []).append(r)
+        return list(self._by_table.get(table, []))
 
     def history(self, table: str) -> DataFrame:
         """All published versions of ``table``, oldest first."""
