@@ -1,17 +1,16 @@
-"""Connected components of a two-sided link table.
-
-Input rows ``(node, link)`` say that ``node`` carries ``link`` (for example a
-customer id and an email).  Two nodes are connected when they share a link,
-directly or through a chain.  The component label of a node is the smallest
-node in its component.
-
-The algorithm alternates two grouped minimums until no label changes:
-the label of a link is the smallest label of its nodes, the label of a node
-the smallest label of its links.  Each round is two aggregations and two
-equi-joins; aggregations are combined map-side, so a link shared by a third
-of all nodes does not land whole in one task.  Each round's labels are
-checkpointed to the session's checkpoint directory, so the plan does not grow
-with the number of rounds and a lost executor only repeats the last round.
+"""Connected components of links, labelled by their smallest node.
+
+Two rules alternate until no link changes.  *Large star*: every node points
+its larger neighbours at the smallest node it knows.  *Small star*: every
+node points itself and its smaller neighbours at the smallest of them.  Each
+rule keeps the components as they are and at least halves long chains, so
+the number of passes grows with the logarithm of the longest chain, and no
+limit on passes is needed.
+
+Each pass is a grouped minimum (combined before the shuffle) and an equi-join
+of two stored tables.  Both join sides are shuffled for that join alone, so
+adaptive execution can split a node that holds a large share of all links.
+Stored passes also end the lineage: a lost executor repeats one pass.
 """
 
 from __future__ import annotations
@@ -19,38 +18,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import shared_dir
+from tillroll.session import stored
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    pass
+def connected_components(links: DataFrame, node: str, link: str, label: str = "component") -> DataFrame:
+    """``(node, label)`` for every distinct non-null node of a two-sided table.
 
+    A row says that ``node`` carries ``link`` (a customer id and an email);
+    nodes sharing a link are connected.  Rows with a null side are ignored.
+    """
+    carried = stored(links.select(F.col(node).alias("node"), F.col(link).alias("link")).dropna().distinct())
+    hubs = stored(carried.groupBy("link").agg(F.min("node").alias("hub")))
+    pairs = carried.join(hubs, "link").select("node", "hub")
+    roots = component_roots(pairs, "node", "hub")
+    return (
+        carried.select("node").distinct()
+        .join(roots, "node", "left")
+        .select(F.col("node").alias(node), F.coalesce("root", "node").alias(label))
+    )
 
-def connected_components(
-    links: DataFrame, node: str, link: str, label: str = "component", max_rounds: int = 200
-) -> DataFrame:
-    """``(node, label)`` for every distinct node of ``links``.
 
-    ``max_rounds`` only guards against a runaway job: reaching it raises
-    :class:`ComponentsDidNotConverge` instead of returning partial labels.
+def component_roots(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, root)`` for every node that is not the smallest of its component.
+
+    Pairs of a node with itself, and pairs with a null, link nothing.
     """
-    shared_dir(links.sparkSession)  # checkpoints need the session's shared folder
-    edges = links.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = links.select(node).where(F.col(node).isNotNull()).distinct().withColumn(label, F.col(node))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        link_labels = edges.join(labels, node).groupBy(link).agg(F.min(label).alias(label))
-        proposed = edges.join(link_labels, link).groupBy(node).agg(F.min(label).alias("__proposed"))
-        updated = (
-            labels.join(proposed, node, "left")
-            .select(node, F.least(F.col(label), F.coalesce(F.col("__proposed"), F.col(label))).alias(label))
-        )
-        updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed(label, "__old"), node).where(
-            F.col(label) != F.col("__old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise ComponentsDidNotConverge(f"labels still changing after {max_rounds} rounds")
+    low, high = F.least(left, right), F.greatest(left, right)
+    edges = stored(pairs.where(F.col(left) != F.col(right)).select(high.alias("node"), low.alias("root")).distinct())
+    before = None
+    while (now := _signature(edges)) != before:
+        before = now
+        edges = _small_star(_large_star(edges))
+    return edges
+
+
+def _signature(edges: DataFrame) -> tuple:
+    """Equal for equal edge sets: count, and sums over a hash and over its high bits."""
+    h = F.xxhash64("node", "root")
+    return tuple(edges.agg(F.count("*"), F.bit_xor(h), F.sum(F.shiftright(h, 20))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("root", "node")).toDF("centre", "other")
+    lowest = stored(both.groupBy("centre").agg(F.least("centre", F.min("other")).alias("low")))
+    return stored(
+        both.where("other > centre").join(lowest, "centre").select(F.col("other").alias("node"), F.col("low").alias("root")).distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = stored(edges.groupBy("node").agg(F.min("root").alias("low")))
+    moved = edges.join(lowest, "node").where("root != low").select(F.col("root").alias("node"), F.col("low").alias("root"))
+    return stored(moved.union(lowest.toDF("node", "root")).distinct())

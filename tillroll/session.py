@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for.  Adaptive execution re-plans joins with
 # measured sizes (broadcasting only what is measured to be small), coalesces
@@ -72,3 +73,16 @@ def use_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> str:
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
+
+
+def stored(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` written to a new folder in the shared folder, and read back.
+
+    Ends the lineage like a checkpoint, so a lost executor costs a re-read
+    and not a recomputation.  Unlike a checkpoint, the result carries no
+    partitioning: a later join shuffles it for itself, which lets adaptive
+    execution split skewed keys.
+    """
+    path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
