@@ -27,3 +27,29 @@ def row_blocks(bounds: np.ndarray, most_bytes: int) -> Iterator[tuple[int, int]]
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + most_bytes, "right")) - 1)
         yield row, min(end, rows)
         row = end
+
+
+def _multipliers(count: int) -> np.ndarray:
+    """Odd 64-bit numbers without a pattern, one for each place in a word (splitmix)."""
+    x = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return (x ^ (x >> np.uint64(31))) | np.uint64(1)
+
+
+_PLACES = _multipliers(1 << 12)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each word ``data[start:end]``; words are sorted, apart and not empty."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    sizes = ends - starts
+    place = np.arange(len(data))
+    place[starts[0] :] -= np.repeat(starts, np.diff(np.append(starts, len(data))))
+    # Places repeat in very long words; the second factor tells their rounds apart.
+    weight = _PLACES[place & 4095] * (np.uint64(2) * (place >> 12).astype(np.uint64) + np.uint64(1))
+    bounds = np.stack((starts, ends), axis=1).ravel()
+    summed = np.add.reduceat(np.append((data.astype(np.uint64) + np.uint64(1)) * weight, np.uint64(0)), bounds)[::2]
+    mixed = (summed ^ sizes.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ (mixed >> np.uint64(32))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import contamination, language, near_duplicates, packing, secrets
+from tillroll.llm import contamination, language, near_duplicates, packing, personal_data, quality, repeated_passages, secrets, text_scores, vector_search
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,45 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items and the closest match."""
     found = contamination.overlaps(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5, "vec_id", "embedding", scale=256)
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    found = personal_data.find(documents(spark, data_dir))
+    written = F.filter("findings", lambda s: ~s["disguised"])
+    return _span_digest(found, personal_data.KINDS, written, F.col("findings"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10-probability of every document, learnt from six of seven folds; the seventh is held out."""
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    scored = text_scores.score(documents(spark, data_dir), ~held_out)
+    return scored.select("doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality and toxicity of every document, learnt from the labels of two of three folds.
+
+    A site is a source and, within it, a language.  ``keep`` marks documents
+    that are more likely good than not, and more likely harmless than not.
+    """
+    docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
+    models = quality.learn(docs, labels.where(~held_out), ("quality", "toxic"))
+    judged = quality.judge(docs, models, "quality", ("source", "lang"))
+    return judged.select("doc_id", held_out.alias("held_out"), "quality", "toxic", ((F.col("quality") >= 0.5) & (F.col("toxic") < 0.5)).alias("keep"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere too."""
+    left = repeated_passages.remove_repeats(documents(spark, data_dir), least=400)
+    return left.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
