@@ -48,13 +48,13 @@ _TIME = "( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?"
 
 
 def _three_numbers(first: str) -> str:
-    return f"^{first}{_SEP}([0-9]+){_SEP}([0-9]+){_TIME}$"
+    return rf"^{first}{_SEP}([0-9]+){_SEP}([0-9]+){_TIME}\z"
 
 
 # (pattern, replacement) rewrites into "#year-month-day", applied in order.
 LAYOUT_REWRITES = (
-    (r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "#$1-$2-$3"),  # yyyyMMdd
-    (r"^([0-9]{4})-([0-9]{1,2})$", "#$1-$2-1"),  # year and month only
+    (r"^([0-9]{4})([0-9]{2})([0-9]{2})\z", "#$1-$2-$3"),  # yyyyMMdd
+    (r"^([0-9]{4})-([0-9]{1,2})\z", "#$1-$2-1"),  # year and month only
     (_three_numbers("([0-9]{3,}|3[2-9]|[4-9][0-9])"), "#$1-$2-$3"),  # year first
     (_three_numbers("(1[3-9]|2[0-9]|3[01])"), "#$3-$2-$1"),  # day first
     (_three_numbers("([0-9]|0[0-9]|1[0-2])"), "#$3-$1-$2"),  # month first
@@ -65,8 +65,8 @@ YEAR_REWRITES = (
     (r"^#(7[7-9]|[89][0-9])-", "#19$1-"),
     (r"^#0+-", "#invalid-"),  # year zero does not exist
 )
-_CANONICAL = r"^#([0-9]{1,4}-[0-9]+-[0-9]+)$"
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_CANONICAL = r"^#([0-9]{1,4}-[0-9]+-[0-9]+)\z"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 MISSING = "missing"
 UNPARSEABLE = "unparseable"

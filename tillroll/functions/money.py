@@ -24,8 +24,8 @@ def round_cents(c: Column | str) -> Column:
     return F.round(c.cast("decimal(24,10)"), 2).cast(CENTS)
 
 
-# Exact accumulator for money sums: up to 12 integer and 8 decimal digits per value.
-EXACT_SUM_TYPE = "decimal(20,8)"
+# Exact accumulator for money sums: up to 20 integer and 18 decimal digits.
+EXACT_SUM_TYPE = "decimal(38,18)"
 
 
 def exact_sum(c: Column | str) -> Column:

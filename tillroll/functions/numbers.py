@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.missing import is_missing_text
 
-DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 MISSING = "missing"
 NOT_NUMERIC = "not_numeric"

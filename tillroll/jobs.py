@@ -75,9 +75,14 @@ def loaded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ load and revenue
 
 
-def etl_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the whole load into a new store and returns the produced-against-stored reconciliation."""
-    store = TableStore(spark, run_folder(spark, "etl_load"))
+def etl_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Runs the whole load and returns the produced-against-stored reconciliation.
+
+    ``target`` is the folder of the store that receives the tables, read
+    afterwards with ``TableStore(spark, target).read("transactions")``; a later
+    load into it replaces them.  Without it, each run gets a new store.
+    """
+    store = TableStore(spark, target or run_folder(spark, "etl_load"))
     return run_load(spark, store, *_raw(spark, data_dir), load_time=run_time())
 
 
@@ -410,10 +415,13 @@ def incremental_transaction_load(spark: SparkSession, data_dir: str) -> DataFram
     customers, products = store.read("dim_customers"), store.read("dim_products")
     middle = raw_t.select(F.percentile_approx(F.unix_date(arrival_day()), 0.5).alias("d")).first()["d"]
     loader = IncrementalLoader(spark, store)
+    # The export is complete, so its last day counts as over.
+    last = raw_t.agg(F.max(arrival_day()).alias("d")).first()["d"]
+    now = last and _dt.datetime.combine(last + _dt.timedelta(days=1), _dt.time(), _dt.timezone.utc)
     if middle is not None:
-        loader.run(raw_t, customers, products, until_day=_dt.date(1970, 1, 1) + _dt.timedelta(days=int(middle)))
-    loader.run(raw_t, customers, products)
-    loader.run(raw_t, customers, products)
+        loader.run(raw_t, customers, products, until_day=_dt.date(1970, 1, 1) + _dt.timedelta(days=int(middle)), now=now)
+    loader.run(raw_t, customers, products, now=now)
+    loader.run(raw_t, customers, products, now=now)
     return loader.transactions()
 
 

@@ -27,10 +27,25 @@ def keep_referenced(df: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     """
     out = df
     for key, parent in parents.items():
-        out = out.join(parent.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+        out = _with_hash(out, key).join(_with_hash(parent.select(key).where(F.col(key).isNotNull()), key), [key, KEY_HASH], "left_semi")
+        out = out.select(df.columns)
     return out
 
 
+KEY_HASH = "__key_hash"
+
+
+def _with_hash(df: DataFrame, key: str) -> DataFrame:
+    """Adds a second join key that says nothing new.
+
+    A parent is often partitioned by its key already, from removing
+    duplicates.  Spark would then join in that partitioning, and adaptive
+    execution could not split the rows of a very frequent key.  With the
+    second key both sides are shuffled for the join alone, and it can.
+    """
+    return df.withColumn(KEY_HASH, F.xxhash64(key))
+
+
 def flag_references(df: DataFrame, parents: Mapping[str, DataFrame], suffix: str = "_found") -> DataFrame:
     """Adds a boolean ``<key><suffix>`` per parent: does the key exist there?
 
@@ -40,7 +55,8 @@ def flag_references(df: DataFrame, parents: Mapping[str, DataFrame], suffix: str
     out = df
     for key, parent in parents.items():
         keys = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn(key + suffix, F.lit(True))
-        out = out.join(keys, key, "left").withColumn(key + suffix, F.coalesce(F.col(key + suffix), F.lit(False)))
+        joined = _with_hash(out, key).join(_with_hash(keys, key), [key, KEY_HASH], "left").drop(KEY_HASH)
+        out = joined.withColumn(key + suffix, F.coalesce(F.col(key + suffix), F.lit(False)))
     return out
 
 

@@ -17,6 +17,7 @@ reader fails on a malformed file instead of skipping rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,18 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_text(
-    spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str | Sequence[str],
+    columns: Sequence[str] | None = None,
+    multi_line: bool = True,
+    position: str | None = None,
 ) -> DataFrame:
     """Reads headered CSV by column name, all columns as text, null tokens as NULL.
 
     ``columns`` selects (and orders) columns by header name; a missing one is
-    an error.
+    an error.  ``position`` names a column that gives the order of the rows;
+    where the files lack it, it is made from the order of their names and the
+    rows' order in them.
     """
     df = (
         spark.read.option("header", True)
@@ -63,12 +70,30 @@ def read_csv_text(
         .csv(path if isinstance(path, str) else list(path))
     )
     names = list(columns) if columns is not None else df.columns
+    if position is not None and position not in df.columns:
+        df = _with_position(df, position)
+        names = [*(c for c in names if c != position), position]
     missing = [c for c in names if c not in df.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
     return df.select(*[null_if_token(F.col(c)).alias(c) for c in names])
 
 
+def _with_position(df: DataFrame, name: str) -> DataFrame:
+    """Adds the order of the rows: rank of the file, start of its block, number within the task.
+
+    A task reads no more bytes than lie between the starts of two blocks of a
+    file, so rows of a later block always get higher numbers.
+    """
+    plain = "^file:/+"
+    files = sorted(re.sub(plain, "file:/", f) for f in df.inputFiles())
+    ranks = df.sparkSession.createDataFrame(list(enumerate(files)), "__rank long, __file string")
+    in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    placed = df.select("*", F.regexp_replace("_metadata.file_path", plain, "file:/").alias("__file"), (F.col("_metadata.file_block_start") + in_task).alias("__at"))
+    ranked = placed.join(F.broadcast(ranks), "__file")  # one short row for each file
+    return ranked.select(*df.columns, (F.shiftleft("__rank", 42) + F.col("__at")).cast("string").alias(name))
+
+
 def export_csv(store, name: str, df: DataFrame) -> list[str]:
     """Replaces the CSV export ``name`` in ``store`` with ``df``; returns its folders.
 

@@ -67,7 +67,7 @@ RAW_TEXT_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 # Columns a raw export may lack, with the value used instead.
-OPTIONAL_COLUMNS: dict[str, dict[str, str]] = {RAW_CUSTOMERS: {"name": "Unknown"}}
+OPTIONAL_COLUMNS: dict[str, dict[str, str | None]] = {RAW_CUSTOMERS: {"name": "Unknown"}, RAW_TRANSACTIONS: {"arrived_at": None}}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -112,6 +112,7 @@ def read_export_csv(spark: SparkSession, path: str | Sequence[str], name: str) -
     """A raw export from headered CSV: read as text by column name, then conformed.
 
     Null tokens become NULL, columns bind by header name, and text that does
-    not fit a declared numeric or timestamp type becomes NULL.
+    not fit a declared numeric or timestamp type becomes NULL.  Files without
+    ``row_pos`` are taken in the order of their names and rows.
     """
-    return conform(read_csv_text(spark, path), RAW_SCHEMAS[name], OPTIONAL_COLUMNS.get(name), lenient=True)
+    return conform(read_csv_text(spark, path, position="row_pos"), RAW_SCHEMAS[name], OPTIONAL_COLUMNS.get(name), lenient=True)

@@ -33,7 +33,6 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("published_at", T.TimestampType(), False),
         T.StructField("tag", T.StringType(), True),
         T.StructField("mode", T.StringType(), True),
-        T.StructField("high_watermark", T.TimestampType(), True),
     ]
 )
 
@@ -41,10 +40,6 @@ REPLACE = "replace"
 APPEND = "append"
 
 
-def _naive_utc(t: _dt.datetime) -> _dt.datetime:
-    return t.astimezone(_dt.timezone.utc).replace(tzinfo=None) if t.tzinfo else t
-
-
 def new_version() -> str:
     """Version ids sort in creation order: nanosecond clock, then a random suffix."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -66,7 +61,9 @@ class TableStore:
     def _manifest(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _entries(self, table: str) -> list:
@@ -107,13 +104,11 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
-    def paths(self, table: str, tag_below: str | None = None, since: _dt.datetime | None = None) -> list[str]:
+    def paths(self, table: str, tag_below: str | None = None) -> list[str]:
         """Folders making up the current content: the last full version plus later appends.
 
         With ``tag_below``, only versions published with a tag below it count,
         which reads the table as it was before the work tagged ``tag_below``.
-        With ``since``, appended parts whose recorded high watermark is older
-        than ``since`` are left out.
         """
         rows = self._entries(table)
         if tag_below is not None:
@@ -126,14 +121,10 @@ class TableStore:
             else:
                 # A re-published part with the same tag supersedes the earlier one.
                 parts[r["tag"] if r["tag"] is not None else r["version"]] = r["path"]
-        kept = list(parts.values())
-        if since is not None:
-            marks = {r["path"]: r.get("high_watermark") for r in rows}
-            kept = [p for p in kept if marks.get(p) is None or _naive_utc(marks[p]) >= _naive_utc(since)]
-        return base + kept
-
-    def read(self, table: str, tag_below: str | None = None, since: _dt.datetime | None = None) -> DataFrame:
-        paths = self.paths(table, tag_below, since)
+        return base + list(parts.values())
+
+    def read(self, table: str, tag_below: str | None = None) -> DataFrame:
+        paths = self.paths(table, tag_below)
         if not paths:
             raise KeyError(f"table {table!r} has no published version under {self.root}")
         return self.spark.read.parquet(*paths)
@@ -153,7 +144,7 @@ class TableStore:
         """Makes staged versions current, all of them in one manifest append."""
         now = _dt.datetime.now(_dt.timezone.utc)
         rows = [
-            (s["table_name"], s["version"], s["path"], now, tag, s.get("mode", REPLACE), s.get("high_watermark"))
+            (s["table_name"], s["version"], s["path"], now, tag, s.get("mode", REPLACE))
             for s in staged
         ]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(

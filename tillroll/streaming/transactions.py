@@ -33,7 +33,6 @@ to the ``daily_revenue_final`` table.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +50,8 @@ EMITTED_COLUMNS = ("transaction_id", "customer_id", "product_id", "amount", "tra
 
 # Running sums are kept as exact decimals in the state tables and turned into
 # doubles only when read, so they do not depend on how rows were batched.
-STATE_MONEY = T.DecimalType(38, 8)
+# One digit short of the limit, so that adding two totals keeps every decimal.
+STATE_MONEY = T.DecimalType(37, 18)
 
 REVENUE_SCHEMA = T.StructType(
     [
@@ -85,25 +85,14 @@ class TransactionFeed:
         spark: SparkSession,
         root: str,
         late_days: int = 30,
-        dedup_horizon_days: int | None = None,
         revenue_buckets: int = 64,
     ):
-        """``dedup_horizon_days`` bounds how far back ids are remembered.
-
-        ``None`` (the default) remembers every kept id for ever, which is what
-        "a later row of a kept id is never emitted" requires; each batch then
-        reads the whole kept-id history.  With a horizon, a batch reads only
-        the history parts that landed within that many days before it, so
-        the cost per batch stops growing with the history, and a repeat that
-        lands later than the horizon is treated as new.
-
-        ``revenue_buckets`` is the number of hash buckets of the keyed revenue
+        """``revenue_buckets`` is the number of hash buckets of the keyed revenue
         table; a batch rewrites only the buckets of the customers it touches.
         """
         self.spark = spark
         self.root = root.rstrip("/")
         self.late_days = late_days
-        self.dedup_horizon_days = dedup_horizon_days
         self.revenue_buckets = revenue_buckets
         self.state = TableStore(spark, f"{self.root}/state")
 
@@ -154,12 +143,7 @@ class TransactionFeed:
         """Classifies one micro-batch and publishes all its outputs in one manifest append."""
         spark = self.spark
         tag = batch_tag(batch_id)
-        since = None
-        if self.dedup_horizon_days is not None:
-            first_arrival = batch.agg(F.min("arrived_at").alias("t")).first()["t"]
-            if first_arrival is not None:
-                since = first_arrival - _dt.timedelta(days=self.dedup_horizon_days)
-        history = self.state.paths("classified", tag_below=tag, since=since)
+        history = self.state.paths("classified", tag_below=tag)
         if history:
             seen_ids = spark.read.parquet(*history).where(F.col("kept")).select("transaction_id")
         else:
@@ -169,8 +153,6 @@ class TransactionFeed:
         ).withColumn("batch", F.lit(batch_id).cast("bigint"))
         staged = [self.state.stage("classified", classified, APPEND)]
         done = spark.read.parquet(staged[0]["path"])
-        # The part's latest arrival lets later batches skip it beyond a horizon.
-        staged[0]["high_watermark"] = done.agg(F.max("arrived_at").alias("t")).first()["t"]
 
         emitted_part = self.state.stage(
             "emitted", done.where(F.col("outcome") == EMITTED).select(*EMITTED_COLUMNS), APPEND
@@ -203,7 +185,7 @@ class TransactionFeed:
         """New versions of the revenue buckets holding this batch's customers."""
         delta = emitted.groupBy("customer_id").agg(
             F.count(F.lit(1)).alias("d_n"),
-            F.sum(F.col("amount").cast("decimal(20,8)")).alias("d_rev"),
+            F.sum(F.col("amount").cast(STATE_MONEY)).cast(STATE_MONEY).alias("d_rev"),
             F.max("arrived_at").alias("d_last"),
         )
 
@@ -235,7 +217,7 @@ class TransactionFeed:
         )
         delta = emitted.groupBy(F.col("transaction_date").alias("day")).agg(
             F.count_if(on_time).alias("d_n"),
-            F.sum(F.when(on_time, F.col("amount").cast("decimal(20,8)"))).alias("d_rev"),
+            F.sum(F.when(on_time, F.col("amount").cast(STATE_MONEY))).cast(STATE_MONEY).alias("d_rev"),
             F.count_if(~on_time).alias("d_late"),
         )
         old = self._previous("stream_daily_revenue", DAILY_SCHEMA, batch_id)
@@ -272,7 +254,7 @@ def start_feed(
     feed: TransactionFeed,
     clean_customers: DataFrame,
     clean_products: DataFrame,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Starts the streaming load over ``landing_dir``.
@@ -280,14 +262,13 @@ def start_feed(
     By default it processes the files already landed and stops; with
     ``processing_time`` (for example ``"1 minute"``) it keeps running and
     picks up new files on that schedule.  Files are taken oldest first,
-    ``max_files_per_trigger`` per micro-batch.
+    ``max_files_per_trigger`` per micro-batch (``None``: all that have landed).
     """
     feed.prepare_dimensions(clean_customers, clean_products)
-    stream = (
-        spark.readStream.schema(RAW_SCHEMAS[RAW_TRANSACTIONS])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(RAW_SCHEMAS[RAW_TRANSACTIONS])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(landing_dir)
     writer = stream.writeStream.foreachBatch(feed.process_batch).option("checkpointLocation", feed.checkpoint)
     if processing_time is None:
         writer = writer.trigger(availableNow=True)
