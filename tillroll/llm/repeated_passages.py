@@ -37,7 +37,8 @@ from tillroll.session import stored
 
 ANCHOR = 16
 BLOCK_BYTES = 1 << 20
-SORTED_BYTES = 1 << 22  # of regions that are sorted together
+HELD_BYTES = 1 << 22
+SORTED_BYTES = 1 << 18  # of regions that are sorted together; small enough for a processor cache
 SPREAD_REGIONS = 4096  # of one key in a task
 
 
@@ -101,7 +102,7 @@ def sorted_suffixes(symbols: np.ndarray, least: int) -> np.ndarray:
     for place in range(known):
         key = key << 9 | padded[place : place + size]
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(size, np.int64)
         rank[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
@@ -177,7 +178,7 @@ def _compared(cut: DataFrame, least: int) -> DataFrame:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
-            if sum(b.column(6).nbytes for b in held) < SORTED_BYTES:
+            if sum(b.column(6).nbytes for b in held) < HELD_BYTES:
                 continue
             table = pa.Table.from_batches(held).combine_chunks()
             key, part = table["key"].to_numpy(), table["part"].to_numpy()
