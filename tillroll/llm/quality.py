@@ -76,6 +76,13 @@ def features(data: np.ndarray, bounds: np.ndarray) -> Features:
     return Features(words % BUCKETS, np.append(0, np.cumsum(known)), 5 * forms)
 
 
+def joined(parts: list[Features]) -> Features:
+    """The features of several blocks of texts as those of one."""
+    sizes = [np.zeros(1, np.int64), *(np.diff(part.bounds) for part in parts)]
+    words = np.concatenate([np.zeros(0, np.int32), *(part.words.astype(np.int32) for part in parts)])
+    return Features(words, np.cumsum(np.concatenate(sizes)), np.concatenate([np.zeros((0, FORMS)), *(part.forms for part in parts)]))
+
+
 @dataclass(frozen=True)
 class Classifier:
     words: np.ndarray
@@ -93,7 +100,8 @@ def fit(texts: pa.Array, labels: np.ndarray, penalty: float = 1e-4) -> Classifie
     Only words take part that occur in several texts and whose texts depart
     from the average label beyond chance; the many others would drown them.
     """
-    found = features(*text_bytes(texts))
+    data, edges = text_bytes(texts)
+    found = joined([features(data[edges[a] : edges[b]], edges[a : b + 1] - edges[a]) for a, b in row_blocks(edges, BLOCK_BYTES)])
     owner = np.repeat(np.arange(len(labels)), np.diff(found.bounds))
     seen, mean = np.bincount(found.words, minlength=BUCKETS), labels.mean() if len(labels) else 0.5
     beyond = np.bincount(found.words, labels[owner], BUCKETS) - mean * seen
