@@ -24,6 +24,7 @@ CASES = {
     "category_price_summary": (jobs.category_price_summary, reports_sql.CATEGORY_PRICE_SUMMARY_SQL),
     "customer_purchase_counts": (jobs.customer_purchase_counts, reports_sql.CUSTOMER_PURCHASE_COUNTS_SQL),
     "customers_without_purchases": (jobs.customers_without_purchases, reports_sql.CUSTOMERS_WITHOUT_PURCHASES_SQL),
+    "customer_churn_flags": (jobs.customer_churn_flags, reports_sql.CUSTOMER_CHURN_FLAGS_SQL),
     "purchase_count_distribution": (jobs.purchase_count_distribution, reports_sql.PURCHASE_COUNT_DISTRIBUTION_SQL),
     "email_domain_customer_counts": (
         jobs.email_domain_customer_counts,
@@ -50,6 +51,7 @@ CASES = {
     "parsed_prices": (jobs.parsed_prices, profiling_sql.PARSED_PRICES_SQL),
     "exact_duplicate_groups": (jobs.exact_duplicate_groups, profiling_sql.EXACT_DUPLICATE_GROUPS_SQL),
     "conflicting_transaction_ids": (jobs.conflicting_transaction_ids, profiling_sql.CONFLICTING_TRANSACTION_IDS_SQL),
+    "product_category_conflicts": (jobs.product_category_conflicts, profiling_sql.PRODUCT_CATEGORY_CONFLICTS_SQL),
     "product_name_category_duplicates": (
         jobs.product_name_category_duplicates,
         profiling_sql.PRODUCT_NAME_CATEGORY_DUPLICATES_SQL,

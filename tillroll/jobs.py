@@ -216,6 +216,12 @@ def customers_without_purchases(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.customers_without_purchases(t.customers_out(), t.loaded_out())
 
 
+def customer_churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose last loaded purchase is over a year before the run date, with lifetime revenue."""
+    t = _tables(spark, data_dir)
+    return reports.customer_churn_flags(t.customers_out(), t.loaded_out())
+
+
 def purchase_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cleaned customers made 0, 1, 2, ... purchases, with their revenue."""
     t = _tables(spark, data_dir)
@@ -333,6 +339,11 @@ def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame
     return profiling.conflicting_transaction_ids(read_raw(spark, data_dir, RAW_TRANSACTIONS))
 
 
+def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids whose raw rows disagree on category or price, with the version the load keeps."""
+    return profiling.product_category_conflicts(read_raw(spark, data_dir, RAW_PRODUCTS))
+
+
 def product_name_category_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products collapsed by the name-and-category rule, with the surviving id."""
     return profiling.product_name_category_duplicates(read_raw(spark, data_dir, RAW_PRODUCTS))

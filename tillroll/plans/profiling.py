@@ -28,8 +28,9 @@ from tillroll.functions.email import VALID, email_status
 from tillroll.functions.missing import NULL_TOKENS
 from tillroll.functions.numbers import number_status, parse_number
 from tillroll.operators.components import connected_components
+from tillroll.operators.integrity import flag_references
 from tillroll.operators.totals import with_grand_total
-from tillroll.plans.cleaning import TRANSACTION_DATA_COLUMNS, products_id_unique
+from tillroll.plans.cleaning import TRANSACTION_DATA_COLUMNS, clean_products, products_id_unique, products_standardized
 from tillroll.sources.raw import RAW_TEXT_COLUMNS
 
 DAY_MICROS = 86_400_000_000
@@ -115,6 +116,40 @@ def conflicting_transaction_ids(raw_transactions: DataFrame) -> DataFrame:
     )
 
 
+def product_category_conflicts(raw_products: DataFrame) -> DataFrame:
+    """Product ids whose raw rows disagree on the standard category or the price.
+
+    ``kept_*`` describe the id's first row, the one de-duplication keeps;
+    ``loaded`` tells whether that row also passes the later cleaning rules.
+    """
+    versions = products_standardized(raw_products).where(F.col("product_id").isNotNull())
+    versions = versions.withColumn("price", parse_number("price_text"))
+
+    def distinct(column: str) -> F.Column:
+        return F.count_distinct(column) + F.max(F.col(column).isNull().cast("long"))
+
+    conflicts = (
+        versions.groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            distinct("category").alias("n_categories"),
+            distinct("price").alias("n_prices"),
+            F.min(F.struct("row_pos", "category", "price")).alias("__kept"),
+        )
+        .where((F.col("n_categories") > 1) | (F.col("n_prices") > 1))
+    )
+    return flag_references(conflicts, {"product_id": clean_products(raw_products)}).select(
+        "product_id",
+        "n_rows",
+        "n_categories",
+        "n_prices",
+        F.col("__kept.row_pos").alias("kept_row_pos"),
+        F.col("__kept.category").alias("kept_category"),
+        F.col("__kept.price").alias("kept_price"),
+        F.col("product_id_found").alias("loaded"),
+    )
+
+
 def product_name_category_duplicates(raw_products: DataFrame) -> DataFrame:
     """(name, standard category) groups that the product de-duplication collapses.
 
@@ -336,6 +371,7 @@ __all__ = [
     "parsed_prices",
     "exact_duplicate_groups",
     "conflicting_transaction_ids",
+    "product_category_conflicts",
     "product_name_category_duplicates",
     "shared_email_customers",
     "customer_identity_clusters",

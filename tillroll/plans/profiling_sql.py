@@ -78,6 +78,21 @@ FROM raw_transactions WHERE transaction_id IS NOT NULL GROUP BY transaction_id
 HAVING count(DISTINCT {'c': customer_id, 'p': product_id, 'a': amount, 'd': date}) > 1
 """
 
+PRODUCT_CATEGORY_CONFLICTS_SQL = with_cleaning(
+    f"""
+SELECT product_id, count(*) AS n_rows,
+       count(DISTINCT category) + max(CAST(category IS NULL AS BIGINT)) AS n_categories,
+       count(DISTINCT price) + max(CAST(price IS NULL AS BIGINT)) AS n_prices,
+       min(row_pos) AS kept_row_pos, arg_min_null(category, row_pos) AS kept_category,
+       arg_min_null(price, row_pos) AS kept_price,
+       product_id IN (SELECT product_id FROM clean_products) AS loaded
+FROM (SELECT product_id, row_pos, {number('price')} AS price,
+             CASE WHEN {missing('category')} THEN NULL ELSE {standard_category('category')} END AS category
+      FROM raw_products)
+GROUP BY product_id HAVING n_categories > 1 OR n_prices > 1
+"""
+)
+
 PRODUCT_NAME_CATEGORY_DUPLICATES_SQL = with_cleaning(
     """
 SELECT name, category, count(*) AS n_products, arg_min(product_id, row_pos) AS kept_product_id,

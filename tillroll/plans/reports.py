@@ -130,6 +130,23 @@ def customers_without_purchases(customers: DataFrame, loaded: DataFrame) -> Data
     )
 
 
+def customer_churn_flags(
+    customers: DataFrame, loaded: DataFrame, as_of: _dt.date = DEFAULT_AS_OF, min_days: int = 365
+) -> DataFrame:
+    """Cleaned customers whose last loaded purchase is more than ``min_days`` before ``as_of``.
+
+    Customers who never bought, or with a purchase dated after ``as_of``, are left out.
+    """
+    per_customer = loaded.groupBy("customer_id").agg(
+        F.max("transaction_date").alias("last_purchase_date"), exact_sum("amount").alias("lifetime_revenue")
+    )
+    days_since = F.datediff(F.lit(as_of), F.col("last_purchase_date"))
+    gone = per_customer.withColumn("days_since", days_since).where(F.col("days_since") > min_days)
+    return customers.join(gone, "customer_id").select(
+        "customer_id", "name", "email", "last_purchase_date", "days_since", "lifetime_revenue"
+    )
+
+
 def purchase_count_distribution(purchase_counts: DataFrame) -> DataFrame:
     return purchase_counts.groupBy("n_transactions").agg(
         F.count(F.lit(1)).alias("n_customers"), exact_sum("total_amount").alias("revenue")

@@ -97,6 +97,17 @@ WHERE customer_id NOT IN (SELECT customer_id FROM loaded_transactions WHERE cust
 """
 )
 
+CUSTOMER_CHURN_FLAGS_SQL = with_cleaning(
+    """
+SELECT c.customer_id, c.name, c.email, l.last_purchase_date,
+       CAST(DATE '2027-01-01' - l.last_purchase_date AS INTEGER) AS days_since, l.lifetime_revenue
+FROM clean_customers c
+JOIN (SELECT customer_id, max(transaction_date) AS last_purchase_date, sum(amount) AS lifetime_revenue
+      FROM loaded_transactions GROUP BY customer_id) l USING (customer_id)
+WHERE DATE '2027-01-01' - l.last_purchase_date > 365
+"""
+)
+
 PURCHASE_COUNT_DISTRIBUTION_SQL = with_cleaning(
     f"""
 SELECT n_transactions, count(*) AS n_customers, sum(total_amount) AS revenue

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from tillroll.functions.money import CENTS, format_money, round_cents
 from tillroll.operators.integrity import repeated_keys
 from tillroll.operators.ranking import position_desc, top_k
+from tillroll.session import stored
 from tillroll.sources.store import TableStore
 
 REVENUE_TABLE = "customer_revenue"
@@ -165,15 +166,21 @@ class RepeatedKeyError(ValueError):
     pass
 
 
+def _check_unique(revenue: DataFrame) -> None:
+    if repeated_keys(revenue, "customer_id").limit(1).count() > 0:
+        raise RepeatedKeyError("fresh revenue repeats a customer_id")
+
+
 def refresh_revenue_table(store: TableStore, fresh: DataFrame, run_time: _dt.datetime) -> dict:
     """Creates the revenue table when absent, merges ``fresh`` into it, publishes.
 
-    Fails before writing when ``fresh`` repeats a customer id.  Returns the
-    published version and the row count read back from the stored table.
+    ``fresh`` is computed once, into a written copy that the check and the
+    merge read.  Fails before publishing when it repeats a customer id.  Returns
+    the published version and the row count read back from the stored table.
     """
     store.create_if_absent(REVENUE_TABLE, REVENUE_SCHEMA)
-    if repeated_keys(fresh, "customer_id").limit(1).count() > 0:
-        raise RepeatedKeyError("fresh revenue repeats a customer_id")
+    fresh = stored(fresh, "fresh-revenue")
+    _check_unique(fresh)
     merged = merge_revenue(store.read(REVENUE_TABLE), fresh, run_time)
     published = store.replace(REVENUE_TABLE, merged)
     published["n_rows"] = store.read(REVENUE_TABLE).count()
@@ -181,10 +188,13 @@ def refresh_revenue_table(store: TableStore, fresh: DataFrame, run_time: _dt.dat
 
 
 def rebuild_revenue_table(store: TableStore, fresh: DataFrame, run_time: _dt.datetime) -> dict:
-    """Full-refresh write of the revenue table from ``fresh`` alone."""
-    if repeated_keys(fresh, "customer_id").limit(1).count() > 0:
-        raise RepeatedKeyError("fresh revenue repeats a customer_id")
+    """Full-refresh write of the revenue table from ``fresh`` alone.
+
+    The new version is written, checked for repeated customer ids and only then published.
+    """
     stamped = fresh.withColumn("created_at", F.lit(run_time).cast("timestamp"))
-    published = store.replace(REVENUE_TABLE, stamped.select(*REVENUE_COLUMNS))
+    published = store.stage(REVENUE_TABLE, stamped.select(*REVENUE_COLUMNS))
+    _check_unique(store.spark.read.schema(REVENUE_SCHEMA).parquet(published["path"]))
+    store.publish([published])
     published["n_rows"] = store.read(REVENUE_TABLE).count()
     return published
