@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import same_rows
 from tillroll import jobs
-from tillroll.plans import cleaning_sql, exports_sql, profiling_sql, quarantine_sql, reports_sql, revenue_sql
+from tillroll.plans import cleaning_sql, exports_sql, profiling_sql, quarantine_sql, reports_sql, revenue_sql, sales_sql
 from tillroll.streaming import feed_sql
 
 CASES = {
@@ -42,6 +42,10 @@ CASES = {
     "late_arrivals": (jobs.late_arrivals, reports_sql.LATE_ARRIVALS_SQL),
     "orphan_transactions": (jobs.orphan_transactions, reports_sql.ORPHAN_TRANSACTIONS_SQL),
     "orphan_cause_breakdown": (jobs.orphan_cause_breakdown, reports_sql.ORPHAN_CAUSE_BREAKDOWN_SQL),
+    "merged_customer_transactions": (jobs.merged_customer_transactions, sales_sql.MERGED_CUSTOMER_TRANSACTIONS_SQL),
+    "sales_detail_table": (jobs.sales_detail_table, sales_sql.SALES_DETAIL_TABLE_SQL),
+    "products_bought_together": (jobs.products_bought_together, sales_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "rolling_active_customers": (jobs.rolling_active_customers, sales_sql.ROLLING_ACTIVE_CUSTOMERS_SQL),
     "email_validity_flags": (jobs.email_validity_flags, profiling_sql.EMAIL_VALIDITY_FLAGS_SQL),
     "standardized_categories": (jobs.standardized_categories, profiling_sql.STANDARDIZED_CATEGORIES_SQL),
     "category_spelling_counts": (jobs.category_spelling_counts, profiling_sql.CATEGORY_SPELLING_COUNTS_SQL),

@@ -13,20 +13,21 @@ each run in its own new sub-folder, and return what they read back.
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import cleaning, profiling, quarantine, reports, revenue
+from tillroll.plans import cleaning, profiling, quarantine, reports, revenue, sales
 from tillroll.plans import load as loading
 from tillroll.plans.cleaning import CleanTables
 from tillroll.plans.load import run_load, stored_table_counts
 from tillroll.plans.segments import rfm_segments
 from tillroll.plans.synth import generate_exports
-from tillroll.session import shared_dir
+from tillroll.session import shared_dir, stored
 from tillroll.sources.csv import export_csv, read_csv_text
-from tillroll.sources.raw import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_TRANSACTIONS, REVENUE_PRIOR, read_raw
+from tillroll.sources.raw import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_TRANSACTIONS, REVENUE_PRIOR, read_export_csv, read_raw
 from tillroll.sources.store import TableStore
 from tillroll.streaming.incremental import IncrementalLoader, arrival_day
 
@@ -493,3 +494,82 @@ def revenue_by_domain_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, transactions and buyers per customer email domain and calendar month."""
     t = _tables(spark, data_dir)
     return reports.revenue_by_domain_month(t.customers_out(), t.loaded_out())
+
+
+# ------------------------------------------------------------------ tables for analysts
+
+
+PLAIN_EXPORTS = {
+    RAW_CUSTOMERS: ("customer_id", "name", "email"),
+    RAW_PRODUCTS: ("product_id", "name", "category", "price"),
+    RAW_TRANSACTIONS: ("transaction_id", "customer_id", "product_id", "amount", "date"),
+}
+
+
+def load_database(spark: SparkSession, customers, products, transactions, target: str) -> DataFrame:
+    """Loads three CSV exports (paths) into the store at ``target`` and merges revenue there.
+
+    Returns the stored revenue table.  The comparison of produced and stored
+    row counts is kept as table ``load_report``.  An export that cannot be read
+    or fails a check stops the run and leaves the stored tables as they were.
+    """
+    store = TableStore(spark, target)
+    paths = {RAW_CUSTOMERS: customers, RAW_PRODUCTS: products, RAW_TRANSACTIONS: transactions}
+    raw = [read_export_csv(spark, path, name) for name, path in paths.items()]
+    store.replace("load_report", run_load(spark, store, *raw, load_time=run_time()))
+    people = store.read("customers").select("customer_id", "name", "email")
+    revenue.refresh_revenue_table(store, revenue.fresh_revenue(people, store.read("transactions")), run_time())
+    return store.read(revenue.REVENUE_TABLE)
+
+
+def database_from_csv_exports(spark: SparkSession, data_dir: str, exports: str | None = None, target: str | None = None) -> DataFrame:
+    """Writes the raw tables as plain CSV exports, loads those into a database and returns its revenue table.
+
+    ``exports`` and ``target`` are the folders of both; without them, each run gets new ones.
+    """
+    folder = TableStore(spark, exports or run_folder(spark, "csv_exports"))
+    paths = [
+        export_csv(folder, name, read_raw(spark, data_dir, name).orderBy("row_pos").select(*columns))
+        for name, columns in PLAIN_EXPORTS.items()
+    ]
+    return load_database(spark, *paths, target=target or run_folder(spark, "database"))
+
+
+def sales_detail_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Loaded transactions with customer and product details, stored by month in ``target`` and read back."""
+    t = _tables(spark, data_dir)
+    store = TableStore(spark, target or run_folder(spark, "sales_detail_table"))
+    return sales.replace_sales_table(store, sales.sales_detail(t.loaded_out(), t.customers_out(), t.products_out()))
+
+
+def pseudonymised_transactions(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """A shareable copy of the loaded transactions, with keyed pseudonyms for customers.
+
+    Copies made with the same ``secret`` can be linked.  Without one, a new secret is drawn and forgotten.
+    """
+    t = _tables(spark, data_dir)
+    store = TableStore(spark, run_folder(spark, "pseudonymised_transactions"))
+    store.replace("shared_transactions", sales.pseudonymised(t.loaded_out(), t.products_out(), secret or secrets.token_hex(32)))
+    return store.read("shared_transactions")
+
+
+def merged_customer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions with the sales of repeated customers moved to the customer who kept their email."""
+    raw_c, raw_p, raw_t = _raw(spark, data_dir)
+    merged = sales.merged_customer_transactions(
+        cleaning.clean_transactions(raw_t), sales.customer_owners(raw_c), cleaning.clean_products(raw_p)
+    )
+    store = TableStore(spark, run_folder(spark, "merged_customer_transactions"))
+    store.replace("merged_transactions", merged)
+    return store.read("merged_transactions")
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that at least five customers bought, and how far that exceeds chance."""
+    return sales.products_bought_together(stored(sales.baskets(_tables(spark, data_dir).loaded_out()), "baskets"))
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct buyers of the last 1, 7 and 30 days, for every day."""
+    loaded = _tables(spark, data_dir).loaded_out().select("customer_id", "transaction_date")
+    return sales.rolling_active_customers(stored(loaded.distinct(), "buying-days"))

@@ -46,6 +46,11 @@ def _with_hash(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn(KEY_HASH, F.xxhash64(key))
 
 
+def with_parent(df: DataFrame, parent: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``df`` with the columns of ``parent``, which holds each ``key`` once."""
+    return _with_hash(df, key).join(_with_hash(parent, key), [key, KEY_HASH], how).drop(KEY_HASH)
+
+
 def flag_references(df: DataFrame, parents: Mapping[str, DataFrame], suffix: str = "_found") -> DataFrame:
     """Adds a boolean ``<key><suffix>`` per parent: does the key exist there?
 

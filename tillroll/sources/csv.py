@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.missing import null_if_token
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -40,6 +41,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
         .option("dateFormat", "yyyy-MM-dd")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
 
@@ -50,9 +52,12 @@ def read_csv_text(
     columns: Sequence[str] | None = None,
     multi_line: bool = True,
     position: str | None = None,
+    null_tokens: bool = True,
 ) -> DataFrame:
     """Reads headered CSV by column name, all columns as text, null tokens as NULL.
 
+    Without ``null_tokens`` only empty fields are NULL, and text stays as written.
+
     ``columns`` selects (and orders) columns by header name; a missing one is
     an error.  ``position`` names a column that gives the order of the rows;
     where the files lack it, it is made from the order of their names and the
@@ -76,7 +81,7 @@ def read_csv_text(
     missing = [c for c in names if c not in df.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
-    return df.select(*[null_if_token(F.col(c)).alias(c) for c in names])
+    return df.select(*[null_if_token(F.col(c)).alias(c) for c in names]) if null_tokens else df.select(*names)
 
 
 def _with_position(df: DataFrame, name: str) -> DataFrame:
@@ -86,7 +91,7 @@ def _with_position(df: DataFrame, name: str) -> DataFrame:
     file, so rows of a later block always get higher numbers.
     """
     plain = "^file:/+"
-    files = sorted(re.sub(plain, "file:/", f) for f in df.inputFiles())
+    files = sorted((re.sub(plain, "file:/", f) for f in df.inputFiles()), key=_by_number)
     ranks = df.sparkSession.createDataFrame(list(enumerate(files)), "__rank long, __file string")
     in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     placed = df.select("*", F.regexp_replace("_metadata.file_path", plain, "file:/").alias("__file"), (F.col("_metadata.file_block_start") + in_task).alias("__at"))
@@ -94,6 +99,11 @@ def _with_position(df: DataFrame, name: str) -> DataFrame:
     return ranked.select(*df.columns, (F.shiftleft("__rank", 42) + F.col("__at")).cast("string").alias(name))
 
 
+def _by_number(file: str) -> str:
+    """Sorts names with their numbers by value: ``part-99999`` comes before ``part-100000``."""
+    return re.sub(r"\d+", lambda number: number[0].zfill(20), file)
+
+
 def export_csv(store, name: str, df: DataFrame) -> list[str]:
     """Replaces the CSV export ``name`` in ``store`` with ``df``; returns its folders.
 

@@ -111,8 +111,9 @@ def read_exports(spark: SparkSession, data_dir: str, names: Sequence[str]) -> di
 def read_export_csv(spark: SparkSession, path: str | Sequence[str], name: str) -> DataFrame:
     """A raw export from headered CSV: read as text by column name, then conformed.
 
-    Null tokens become NULL, columns bind by header name, and text that does
-    not fit a declared numeric or timestamp type becomes NULL.  Files without
-    ``row_pos`` are taken in the order of their names and rows.
+    Columns bind by header name, and text that does not fit a declared numeric
+    or timestamp type becomes NULL.  Null tokens are left to the cleaning, so a
+    load from CSV treats them like one from Parquet.  Files without ``row_pos``
+    are taken in the order of their names and rows.
     """
-    return conform(read_csv_text(spark, path, position="row_pos"), RAW_SCHEMAS[name], OPTIONAL_COLUMNS.get(name), lenient=True)
+    return conform(read_csv_text(spark, path, position="row_pos", null_tokens=False), RAW_SCHEMAS[name], OPTIONAL_COLUMNS.get(name), lenient=True)
