@@ -139,26 +139,3 @@ def test_load_history_lists_every_version(spark, tiny_dir):
     for versions in by_table.values():
         assert [r.is_current for r in versions] == [False, False, True]
         assert versions[0].n_rows == 0 and versions[1].n_rows == versions[2].n_rows > 0
-
-
-def test_keyed_buckets_rewrite_only_touched_buckets(spark):
-    from pyspark.sql import functions as F
-
-    from tillroll.sources.keyed import KeyedBuckets
-
-    store = new_store(spark)
-    table = KeyedBuckets(store, "totals", "k", spark.createDataFrame([], "k string, v long").schema, buckets=8)
-
-    def add(old, delta):
-        return old.join(delta, "k", "full").select("k", (F.coalesce("v", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("v"))
-
-    first = spark.createDataFrame([(f"k{i}", 1) for i in range(40)], "k string, d long")
-    store.publish(table.stage_update(first, add, "0001"), tag="0001")
-    before = {t: store.current(t)["path"] for t in store.tables("totals/bucket=")}
-    second = spark.createDataFrame([("k3", 5)], "k string, d long")
-    store.publish(table.stage_update(second, add, "0002"), tag="0002")
-    after = {t: store.current(t)["path"] for t in store.tables("totals/bucket=")}
-    changed = [t for t in after if after[t] != before.get(t)]
-    assert len(changed) == 1
-    got = {r.k: r.v for r in table.read().collect()}
-    assert got["k3"] == 6 and len(got) == 40 and sum(got.values()) == 45

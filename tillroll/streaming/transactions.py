@@ -9,10 +9,10 @@ Landed transaction files are read as a stream with the declared raw schema
    batch is computed, later steps read it back.
 2. Emitted rows become a new part of ``emitted`` (append-only) and stopped
    rows, with their reason, a new part of ``rejected`` (the quarantine sink).
-3. Revenue per customer and daily revenue are keyed tables; each batch merges
-   its per-key aggregates into the version left by the previous batch.  The
-   revenue table is kept as hash buckets of customers, and a batch rewrites
-   only the buckets of the customers it saw.
+3. Revenue per customer is kept as changes: each batch appends one row per
+   customer it saw, and readers add them up.  Every ``fold_every`` batches the
+   changes so far are folded into one row per customer.  Daily revenue, one
+   row per day, is merged into the version left by the previous batch.
 4. All of it is published in one manifest append tagged with the batch id.
 
 Nothing is overwritten or deleted.  When the query restarts from its
@@ -40,8 +40,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources.raw import RAW_SCHEMAS, RAW_TRANSACTIONS
-from tillroll.sources.keyed import KeyedBuckets
-from tillroll.sources.store import APPEND, TableStore
+from tillroll.sources.store import APPEND, REPLACE, TableStore
 from tillroll.streaming.classify import EMITTED, classify_batch
 
 DAY_MICROS = 86_400_000_000
@@ -77,6 +76,15 @@ def batch_tag(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
+def _per_customer(changes: DataFrame) -> DataFrame:
+    """Revenue changes added up to one row per customer."""
+    return changes.groupBy("customer_id").agg(
+        F.sum("n_transactions").alias("n_transactions"),
+        F.sum("revenue").cast(STATE_MONEY).alias("revenue"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
+
+
 class TransactionFeed:
     """Outputs and state of one streaming load, all below ``root``."""
 
@@ -85,15 +93,13 @@ class TransactionFeed:
         spark: SparkSession,
         root: str,
         late_days: int = 30,
-        revenue_buckets: int = 64,
+        fold_every: int = 64,
     ):
-        """``revenue_buckets`` is the number of hash buckets of the keyed revenue
-        table; a batch rewrites only the buckets of the customers it touches.
-        """
+        """``fold_every`` is the number of batches after which revenue changes are folded into one version."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.late_days = late_days
-        self.revenue_buckets = revenue_buckets
+        self.fold_every = fold_every
         self.state = TableStore(spark, f"{self.root}/state")
 
     @property
@@ -111,14 +117,14 @@ class TransactionFeed:
     def rejected(self) -> DataFrame:
         return self.state.read("rejected").select("row_pos", "transaction_id", "arrived_at", "reason")
 
-    @property
-    def revenue_table(self) -> KeyedBuckets:
-        return KeyedBuckets(self.state, "stream_customer_revenue", "customer_id", REVENUE_SCHEMA, self.revenue_buckets)
-
     def customer_revenue(self) -> DataFrame:
-        return self.revenue_table.read().select(
-            "customer_id", "n_transactions", F.col("revenue").cast("double").alias("revenue"), "last_arrival"
-        )
+        return _per_customer(self._revenue_changes()).withColumn("revenue", F.col("revenue").cast("double"))
+
+    def _revenue_changes(self, tag_below: str | None = None) -> DataFrame:
+        paths = self.state.paths("stream_customer_revenue", tag_below)
+        if not paths:
+            return self.spark.createDataFrame([], REVENUE_SCHEMA)
+        return self.spark.read.schema(REVENUE_SCHEMA).parquet(*paths)
 
     def daily_revenue(self) -> DataFrame:
         return self.state.read("stream_daily_revenue").select(
@@ -168,7 +174,7 @@ class TransactionFeed:
             )
         )
         emitted = spark.read.parquet(emitted_part["path"])
-        staged += self._merge_customer_revenue(emitted, batch_id)
+        staged.append(self._add_customer_revenue(emitted, batch_id))
         staged += self._merge_daily_revenue(emitted, done, batch_id)
         # One append publishes the batch: readers see all of its outputs or
         # none.  A replayed batch publishes again under the same tag, which
@@ -181,25 +187,17 @@ class TransactionFeed:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(row["path"])
 
-    def _merge_customer_revenue(self, emitted: DataFrame, batch_id: int) -> list[dict]:
-        """New versions of the revenue buckets holding this batch's customers."""
-        delta = emitted.groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("d_n"),
-            F.sum(F.col("amount").cast(STATE_MONEY)).cast(STATE_MONEY).alias("d_rev"),
-            F.max("arrived_at").alias("d_last"),
-        )
-
-        def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
-            return old.join(changes, "customer_id", "full").select(
-                "customer_id",
-                (F.coalesce("n_transactions", F.lit(0)) + F.coalesce("d_n", F.lit(0)))
-                .cast("bigint")
-                .alias("n_transactions"),
-                (F.coalesce("revenue", F.lit(0)) + F.coalesce("d_rev", F.lit(0))).cast(STATE_MONEY).alias("revenue"),
-                F.greatest("last_arrival", "d_last").alias("last_arrival"),
-            )
-
-        return self.revenue_table.stage_update(delta, merge, batch_tag(batch_id))
+    def _add_customer_revenue(self, emitted: DataFrame, batch_id: int) -> dict:
+        """This batch's revenue per customer as a new part; when a fold is due, all revenue so far as a new version."""
+        changes = _per_customer(emitted.select(
+            "customer_id", F.lit(1).alias("n_transactions"), F.col("amount").cast(STATE_MONEY).alias("revenue"), F.col("arrived_at").alias("last_arrival")
+        ))
+        before = self.state.current("stream_customer_revenue")
+        folded = before is not None and (before["tag"], before["mode"]) == (batch_tag(batch_id), REPLACE)  # a replay of a fold
+        if (batch_id + 1) % self.fold_every and not folded:
+            return self.state.stage("stream_customer_revenue", changes, APPEND)
+        total = _per_customer(self._revenue_changes(batch_tag(batch_id)).unionByName(changes))
+        return self.state.stage("stream_customer_revenue", total, REPLACE)
 
     def _merge_daily_revenue(self, emitted: DataFrame, classified: DataFrame, batch_id: int) -> list[dict]:
         old_clock = self._previous("stream_clock", CLOCK_SCHEMA, batch_id)
