@@ -33,6 +33,20 @@ def test_removal_equals_counting_all_strings(spark, monkeypatch, spread):
     assert sorted((str(r.doc_id), r.n_bytes, bytes(r.kept)) for r in found) == sorted((str(i), len((t or "").encode()), k) for (i, t), k in zip(rows, want))
 
 
+def test_occurrences_dealt_unevenly_all_go(spark, monkeypatch):
+    """Regions of one key lie in several parts: some find their partners there, others stand alone."""
+    monkeypatch.setattr("tillroll.llm.repeated_passages.SPREAD_REGIONS", 1)
+    monkeypatch.setattr("tillroll.llm.repeated_passages.SORTED_BYTES", 1)  # every part by itself
+    rng = random.Random(9)
+    texts = []
+    for n in range(12):
+        passage = invented(rng, 40)[:250]
+        around = [invented(rng, 15, "bb") + passage + invented(rng, 15, "bb") for _ in range(2 + n % 2)]
+        texts += around if n % 2 else [around[0] + "!", around[0] + "?", around[1]]  # a region with a copy, and one without
+    found = rp.remove_repeats(documents(spark, list(enumerate(texts))), least=200).collect()
+    assert {r.doc_id: bytes(r.kept) for r in found} == dict(enumerate(slow([t.encode() for t in texts], 200)))
+
+
 def test_interval_expansion_equals_comparing_neighbours():
     rng = random.Random(1)
     text = np.array([rng.choice((1, 2)) for _ in range(400)] + [0])

@@ -18,8 +18,9 @@ after as many bytes as the search is deep, so common prefixes come out in
 increasing order.  The search stops at ``least``: suffixes not parted until
 then share that many bytes.
 
-Keys that very many regions share are spread over several tasks.  Windows that
-found no partner there are settled by counting their hashes.
+Keys that very many regions share are spread over several tasks.  Each task
+passes on the hash of one of every set of equal windows there, with or without
+a partner, and windows whose hash comes from several places are repeats too.
 """
 
 from __future__ import annotations
@@ -147,8 +148,8 @@ def parted(symbols: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
     return apart[:size]
 
 
-def repeated_windows(pieces: list[bytes], places: np.ndarray, copies: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of all pieces: the piece, the start in it, and whether it also starts at another place.
+def repeated_windows(pieces: list[bytes], places: np.ndarray, copies: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of all pieces, equal ones together: the piece, the start in it, the number of the set of equals, and whether it also starts at another place.
 
     ``places`` numbers the first byte of each piece in the corpus, so windows
     that two overlapping pieces share are one; ``copies`` counts a piece's equals.
@@ -164,15 +165,15 @@ def repeated_windows(pieces: list[bytes], places: np.ndarray, copies: np.ndarray
     whole = at + least <= sizes[piece]
     group, piece, at = group[whole], piece[whole], at[whole]
     if not len(group):
-        return piece, at, np.zeros(0, bool)
+        return piece, at, group, np.zeros(0, bool)
     start = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
     where = places[piece] + at
     again = (np.minimum.reduceat(where, start) != np.maximum.reduceat(where, start)) | (np.maximum.reduceat(copies[piece], start) > 1)
-    return piece, at, np.repeat(again, np.diff(np.append(start, len(group))))
+    return piece, at, group, np.repeat(again, np.diff(np.append(start, len(group))))
 
 
 def _compared(cut: DataFrame, least: int) -> DataFrame:
-    """``(blob, start, end, window)``: repeated stretches, and hashed windows still to be settled."""
+    """``(blob, start, end, window)``: repeated stretches, and hashed windows to compare with those of other parts."""
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -201,18 +202,20 @@ def _compared(cut: DataFrame, least: int) -> DataFrame:
     def marked(table: pa.Table) -> pa.RecordBatch:
         pieces, blob, start = table["piece"].to_pylist(), table["blob"].to_numpy(), table["start"].to_numpy()
         number = np.unique(blob, return_inverse=True)[1]
-        piece, at, again = repeated_windows(pieces, (number << 40) + start, table["copies"].to_numpy(), least)
-        order = np.lexsort((at, piece))
-        piece, at, again = piece[order], at[order], again[order]
-        left = np.flatnonzero(~again & table["spread"].to_numpy(zero_copy_only=False)[piece])
-        hashes = [xxhash.xxh3_64_intdigest(pieces[p][a : a + least]) for p, a in zip(piece[left].tolist(), at[left].tolist())]
+        piece, at, group, again = repeated_windows(pieces, (number << 40) + start, table["copies"].to_numpy(), least)
+        spread = np.flatnonzero(table["spread"].to_numpy(zero_copy_only=False)[piece])
+        one = spread[np.r_[True, group[spread[1:]] != group[spread[:-1]]][: len(spread)]]  # of each set of equals
+        open_piece, open_at = piece[one], at[one]
+        hashes = [xxhash.xxh3_64_intdigest(pieces[p][a : a + least]) for p, a in zip(open_piece.tolist(), open_at.tolist())]
         piece_again, at_again = piece[again], at[again]
+        order = np.lexsort((at_again, piece_again))
+        piece_again, at_again = piece_again[order], at_again[order]
         new = np.flatnonzero(np.r_[True, (piece_again[1:] != piece_again[:-1]) | (at_again[1:] != at_again[:-1] + 1)][: len(at_again)])
         owner, first = piece_again[new], at_again[new]
         stop = at_again[np.append(new[1:], len(at_again))[: len(new)] - 1] + least
-        rows = np.concatenate((owner, piece[left]))
-        begin = start[rows] + np.concatenate((first, at[left]))
-        end = start[rows] + np.concatenate((stop, at[left] + least))
+        rows = np.concatenate((owner, open_piece))
+        begin = start[rows] + np.concatenate((first, open_at))
+        end = start[rows] + np.concatenate((stop, open_at + least))
         window = pa.array(np.array(hashes, np.uint64).view(np.int64))
         return pa.RecordBatch.from_arrays(
             [pa.array(blob[rows]), pa.array(begin), pa.array(end), pa.concat_arrays([pa.nulls(len(owner), pa.int64()), window])], ["blob", "start", "end", "window"]
