@@ -40,6 +40,16 @@ def test_disguises_are_found_where_they_stand():
         assert pd.disguised(clean, pd.plain(clean)) == []
 
 
+def test_each_disguise_is_found_alone():
+    # Made-up addresses and numbers.
+    cases = {
+        "anna { at } example.com": "email", "anna < at > example.com": "email", "anna (  at  ) example.com": "email", "anna[\tAT ]example.com": "email",
+        "anna@example { dot } com": "email", "plus 44 20 7946 0123": "phone", "+44 20 7946 zero one two": "phone", "10.0.0.one": "ip",
+    }
+    for text, kind in cases.items():
+        assert pd.disguised(text, pd.plain(text)) == [(kind, 0, len(text))], text
+
+
 def test_odd_rows(spark):
     rows = odd_texts(random.Random(1)) + [(9, PLAIN)]
     found = pd.find(documents(spark, rows)).collect()
@@ -50,4 +60,5 @@ def test_odd_rows(spark):
 
 def test_very_long_runs_take_linear_time():
     assert pd.plain("a" * 300_000 + " " + "1" * 300_000 + "." * 300_000) == []
+    assert pd.disguised((" " * 300_000 + "x") * 2 + "one", []) == []
     assert invented(random.Random(1), 3)

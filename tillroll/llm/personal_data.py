@@ -31,20 +31,18 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Cyrillic and Greek letters that look like Latin ones, and the Latin ones.
 LOOKALIKES = dict(zip("абвгеіјкмнорсѕтухАВЕІЈКМНОРСЅТУХαινορτυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "a6BreijkmhopcstyxABEIJKMHOPCSTYXaivoptuABEZHIKMNOPTYX"))
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-FOREIGN = re.compile(r"[Ͱ-ӿ！-～]")
 DISGUISED_DOT = r"(?:\s+dot\s+|\s*[(\[{<]\s*dot\s*[)\]}>]\s*)"
 # A bare "at" is an everyday word; it counts only before a name that ends in a disguised dot and one of these.
 ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|us|uk|de|fr|es|it|ch|nl|at"
+# White space before a sign is taken from its start only, so long runs of it are read once.
 REWRITTEN = re.compile(
-    r"\s*[(\[{<]\s*(?P<at>at)\s*[)\]}>]\s*|\s*[(\[{<]\s*(?P<dot>dot)\s*[)\]}>]\s*"
-    rf"|\s+(?P<plain_at>at)\s+(?=[\w.-]+(?:{DISGUISED_DOT}[\w.-]+)*?{DISGUISED_DOT}(?:{ENDINGS})(?!\w))|\s+(?P<plain_dot>dot)\s+"
+    r"(?:(?<!\s)\s+)?[(\[{<]\s*(?:(?P<at>at)|(?P<dot>dot))\s*[)\]}>]\s*"
+    rf"|(?<!\s)\s+(?P<plain_at>at)\s+(?=[\w.-]+(?:{DISGUISED_DOT}[\w.-]+)*?{DISGUISED_DOT}(?:{ENDINGS})(?!\w))|(?<!\s)\s+(?P<plain_dot>dot)\s+"
     rf"|(?<![^\W_])(?P<digit>{'|'.join(DIGIT_WORDS)})(?![^\W_])|(?<![^\W_])(?P<plus>plus)\s+(?={'|'.join(DIGIT_WORDS)}|[0-9])"
     r"|(?P<foreign>[Ͱ-ӿ！-～])",
     re.IGNORECASE,
 )
 SIGNS = {"at": "@", "plain_at": "@", "dot": ".", "plain_dot": ".", "plus": "+"}
-HINTS = ("dot", "(at", "[at", "{at", "<at", "( at", "[ at")
-SPELLED = re.compile(rf"(?<![^\W_])(?:{'|'.join(DIGIT_WORDS)})(?:[\s,.-]{{1,3}}(?:{'|'.join(DIGIT_WORDS)})(?![^\W_])){{3,}}")
 
 
 class Span(NamedTuple):
@@ -119,16 +117,9 @@ def normalised(text: str) -> tuple[str, list[int], list[int], list[bool]]:
     return "".join(out), starts, ends, new
 
 
-def _may_be_disguised(text: str) -> bool:
-    if not text.isascii() and FOREIGN.search(text):
-        return True
-    lower = text.lower()
-    return any(h in lower for h in HINTS) or SPELLED.search(lower) is not None
-
-
 def disguised(text: str, known: list[Span]) -> list[Span]:
     """Identifiers that show only in the normalised text and overlap with none of ``known``."""
-    if not _may_be_disguised(text):
+    if not REWRITTEN.search(text):
         return []
     clean, starts, ends, new = normalised(text)
     found = []
