@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import contamination, language, near_duplicates, packing, personal_data, quality, repeated_passages, secrets, text_scores, vector_search
+from tillroll.llm import contamination, language, near_duplicates, packing, personal_data, quality, repeated_passages, secrets, text_scores, vector_codes, vector_search, warc
+from tillroll.session import shared_dir, stored
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +110,25 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def vector_code_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every embedding, with what it loses, also summed over each label."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    codebooks = vector_codes.learn(vectors, "vec_id", "embedding", positions=16, entries=64, rounds=2, scale=256)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = stored(vector_codes.encode(vectors, codebooks, "vec_id", "embedding", keep=("label",), scale=256), "codes")
+    per_label = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    hex_code = F.array_join(F.transform("code", lambda k: F.lower(F.lpad(F.hex(k), 2, "0"))), "")
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", hex_code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to web archives, repeated ones as revisits, and lists what the archives hold."""
+    folder = f"{shared_dir(spark)}/web-archives-{uuid.uuid4().hex}"
+    warc.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder, "page_id", "url", "html", least=1000)
+    return warc.resolve_revisits(warc.read_archives(spark, folder)).select(
+        F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
+    )
