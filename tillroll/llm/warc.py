@@ -70,7 +70,8 @@ def write_archives(pages: DataFrame, folder: str, id_column: str, url_column: st
     repeated = headers.where(F.col("length") >= least).groupBy("digest").agg(F.max(F.struct("id", "key", "url")).alias("original"), F.count("*").alias("times"))
     originals = repeated.where("times > 1").select("digest", "original")
     revisits = with_parent(headers.where(F.col("length") >= least), originals, "digest").where("key != original.key").select("key", "original").distinct()
-    known = rows.join(revisits, "key", "left")
+    # Once written, their size is known: few revisits are sent to the pages, and only for many are the pages shuffled.
+    known = rows.join(stored(revisits, "revisits"), "key", "left")
 
     revisit = F.col("original").isNotNull()
     payload = F.when(revisit, "").otherwise(F.col("payload"))
