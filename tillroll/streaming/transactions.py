@@ -1,9 +1,13 @@
 """Structured Streaming load of the transaction feed.
 
 Landed transaction files are read as a stream with the declared raw schema
-(never inferred).  Each micro-batch goes through ``foreachBatch``:
+(never inferred).  The ids that were kept so far are the stream's keyed state:
+Spark holds them in a state store on each executor's disk, saves every change
+in the checkpoint, and tells each batch which of its ids are new.  The work of
+a batch therefore does not grow with the history.  Each micro-batch then goes
+through ``foreachBatch``:
 
-1. The batch is classified against the ids kept by earlier batches
+1. The batch is classified
    (:func:`~tillroll.streaming.classify.classify_batch`) and written once as
    a new part of the ``classified`` table; this write is the only place the
    batch is computed, later steps read it back.
@@ -33,6 +37,7 @@ to the ``daily_revenue_final`` table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +46,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources.raw import RAW_SCHEMAS, RAW_TRANSACTIONS
 from tillroll.sources.store import APPEND, REPLACE, TableStore
-from tillroll.streaming.classify import EMITTED, classify_batch
+from tillroll.streaming.classify import EMITTED, classify_batch, with_new_ids
 
 DAY_MICROS = 86_400_000_000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"  # on disk, not in memory
 
 EMITTED_COLUMNS = ("transaction_id", "customer_id", "product_id", "amount", "transaction_date", "arrived_at")
 
@@ -146,17 +153,12 @@ class TransactionFeed:
     # -------------------------------------------------------------- one batch
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Classifies one micro-batch and publishes all its outputs in one manifest append."""
+        """Classifies one micro-batch of rows and new ids, and publishes all its outputs in one manifest append."""
         spark = self.spark
         tag = batch_tag(batch_id)
-        history = self.state.paths("classified", tag_below=tag)
-        if history:
-            seen_ids = spark.read.parquet(*history).where(F.col("kept")).select("transaction_id")
-        else:
-            seen_ids = spark.createDataFrame([], "transaction_id string")
-        classified = classify_batch(
-            batch, seen_ids, self.state.read("dim_customers"), self.state.read("dim_products")
-        ).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        classified = classify_batch(batch, self.state.read("dim_customers"), self.state.read("dim_products")).withColumn(
+            "batch", F.lit(batch_id).cast("bigint")
+        )
         staged = [self.state.stage("classified", classified, APPEND)]
         done = spark.read.parquet(staged[0]["path"])
 
@@ -246,6 +248,32 @@ class TransactionFeed:
         return [clock_part, daily_part, final_part]
 
 
+def start_landed(
+    spark: SparkSession,
+    landing_dir: str,
+    checkpoint: str,
+    process_batch: Callable[[DataFrame, int], None],
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Streams the raw transactions landed in ``landing_dir``, with their new ids, to ``process_batch``.
+
+    The ids are spread over as many state stores as ``spark.sql.shuffle.partitions``
+    says when the stream first starts; the number stays with its checkpoint.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[RAW_TRANSACTIONS])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = with_new_ids(reader.parquet(landing_dir)).writeStream.foreachBatch(process_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if processing_time is None else writer.trigger(processingTime=processing_time)
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # a query takes its settings along when it starts
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+
+
 def start_feed(
     spark: SparkSession,
     landing_dir: str,
@@ -263,16 +291,7 @@ def start_feed(
     ``max_files_per_trigger`` per micro-batch (``None``: all that have landed).
     """
     feed.prepare_dimensions(clean_customers, clean_products)
-    reader = spark.readStream.schema(RAW_SCHEMAS[RAW_TRANSACTIONS])
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir)
-    writer = stream.writeStream.foreachBatch(feed.process_batch).option("checkpointLocation", feed.checkpoint)
-    if processing_time is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_landed(spark, landing_dir, feed.checkpoint, feed.process_batch, max_files_per_trigger, processing_time)
 
 
 def stage_counts_by_arrival_day(feed: TransactionFeed) -> DataFrame:
