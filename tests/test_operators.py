@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tillroll.operators.components import connected_components
-from tillroll.operators.dedup import keep_first
+from tillroll.operators.dedup import keep_first, mark_first
 from tillroll.operators.ranking import position_desc, top_k_per_group
 
 
@@ -15,7 +15,7 @@ def test_position_matches_brute_force_with_ties(spark):
     rng = random.Random(7)
     values = [float(rng.choice([0, 0, 0, 1, 2.5, 3, 7, 7, 10])) + rng.choice([0, 0.25]) for _ in range(300)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double")
-    got = {r.id: r.position for r in position_desc(df, "v", ranges=8).collect()}
+    got = {r.id: r.position for r in position_desc(df, "v", rows_per_range=40).collect()}
     want = {i: 1 + sum(1 for w in values if w > v) for i, v in enumerate(values)}
     assert got == want
 
@@ -41,6 +41,14 @@ def test_keep_first_on_a_hot_key(spark):
     assert got["hot"] == 0 and len(got) == 51
 
 
+def test_first_rows_are_marked_on_a_hot_key(spark):
+    rows = [("hot", i, i % 3 > 0) for i in range(9000)] + [(None, 9000 + i, i > 1) for i in range(4)] + [("none", 9100, None)]
+    df = spark.createDataFrame(rows, "k string, row_pos long, good boolean").repartition(6)
+    marked = mark_first(df, ["k"], F.col("good"), "first").collect()
+    assert len(marked) == len(rows)
+    assert sorted(r.row_pos for r in marked if r.first) == [1, 9002]
+
+
 def test_connected_components_match_union_find(spark):
     rng = random.Random(11)
     links = [(f"n{rng.randint(0, 60)}", f"e{rng.randint(0, 40)}") for _ in range(90)]

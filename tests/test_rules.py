@@ -16,6 +16,7 @@ from tillroll.functions.email import email_status
 from tillroll.functions.numbers import number_status, parse_number
 from tillroll.plans import cleaning
 from tillroll.plans.cleaning import CleanTables
+from tillroll.plans.quarantine import rejected_transactions
 
 
 def texts(spark, values, name="v"):
@@ -210,3 +211,25 @@ def test_keys_are_unique_after_cleaning(spark, small_dir):
     ]:
         df = job(spark, small_dir)
         assert df.groupBy(key).count().where(F.col("count") > 1).count() == 0
+
+
+def test_null_tokens_are_null_in_ids_and_names(spark):
+    raw = H.customers(spark, [("NULL", "n/a", "a@x.com"), ("n/a", "B", "b@x.com"), ("1", "NA", "c@x.com"), ("2", "D", "None")])
+    assert sorted((tuple(r) for r in cleaning.clean_customers(raw).collect()), key=str) == [("1", None, "c@x.com"), (None, None, "a@x.com")]
+    raw = H.transactions(spark, [("NULL", "n/a", 1, "5", "2024-01-02"), ("", "c", 1, "6", "2024-01-02"), ("<NA>", "nan", None, "", "NA")])
+    assert [tuple(r) for r in cleaning.clean_transactions(raw).collect()] == [(None, None, 1, 5.0, dt.date(2024, 1, 2))]
+
+
+def test_impossible_times_are_no_dates(spark):
+    good = ["2024-01-02 0:00", "2024-01-02 9:05", "2024-01-02 23:59:59.123", "2.1.24 19:00"]
+    bad = ["2024-01-02 25:99", "2024-01-02 24:00", "2024-01-02 12:60", "2024-01-02 12:00:60", "1/2/24 99:00:00"]
+    parsed = [r.d for r in texts(spark, good + bad).select(parse_lenient_date("v").alias("d")).collect()]
+    assert all(parsed[: len(good)]) and parsed[len(good) :] == [None] * len(bad)
+
+
+def test_rejected_rows_are_tagged_in_one_pass(spark):
+    rows = [("t", "c1", 1, "5", "2024-01-02")] * 3 + [("u", "c1", 9, "5", "2024-01-02"), ("v", "c1", 1, "x", "2024-01-02"), (None,) * 5, ("t", "c1", 1, "5", "NA")]
+    raw = H.transactions(spark, rows)
+    keys = spark.createDataFrame([("c1",)], "customer_id string"), spark.createDataFrame([(1,)], "product_id long")
+    got = {r.row_pos: r.reason for r in rejected_transactions(raw, *keys).collect()}
+    assert got == {1: "duplicate_transaction_id", 2: "duplicate_transaction_id", 3: "orphan", 4: "bad_amount", 5: "empty_row", 6: "bad_date"}

@@ -15,7 +15,8 @@ every such layout to one calendar date or to NULL:
    month-day-year.
 5. A one- or two-digit year ``yy`` means ``2000 + yy``, less 100 when that
    lands after :data:`PIVOT_YEAR`.
-6. Impossible calendar dates (month 13, 30 February, day 0, year 0) are NULL.
+6. Impossible calendar dates (month 13, 30 February, day 0, year 0) are NULL,
+   and so are dates with an impossible time (25:99).
 
 Dates in the future are kept; bounding the year is a separate step.
 
@@ -44,7 +45,7 @@ MAX_YEAR = 2100
 DEFAULT_AS_OF = _dt.date(2027, 1, 1)
 
 _SEP = "[-/. ]"
-_TIME = "( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?"
+_TIME = "( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?)?"
 
 
 def _three_numbers(first: str) -> str:

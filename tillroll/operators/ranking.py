@@ -7,10 +7,10 @@
   ships at most k rows per map task.
 * :func:`position_desc` gives every row ``1 + (rows with a strictly higher
   value)`` without a window over the whole table.  A window without
-  ``partitionBy`` runs in one task; instead the distinct values are cut into
-  value ranges of similar size, each range is ranked in its own task, and the
-  ranges are stitched together with prefix sums over a table of one row per
-  range.
+  ``partitionBy`` runs in one task; instead Spark sorts the distinct values
+  into ranges, as many as the rows need, each range is ranked in its own task,
+  and the ranges are stitched together with a running sum over a table of one
+  row per range.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import stored
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` with a 1-based ``rank_col``."""
@@ -36,30 +38,22 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def position_desc(df: DataFrame, value: str, out_col: str = "position", ranges: int = 64) -> DataFrame:
+ROWS_PER_RANGE = 1_000_000
+
+
+def position_desc(df: DataFrame, value: str, out_col: str = "position", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Adds ``out_col`` = 1 + number of rows of ``df`` with a strictly higher ``value``.
 
     Equal values share a position (competition ranking).  ``value`` must not
-    be NULL.  Work is spread over ``ranges`` tasks of about equal numbers of
-    distinct values; only ``ranges - 1`` cut points pass through the driver.
+    be NULL.
     """
+    ranges = max(1, -(-df.count() // rows_per_range))
     per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
-    fractions = [i / ranges for i in range(1, ranges)]
-    cuts_row = per_value.agg(F.percentile_approx(value, fractions, 10000).alias("cuts")).first()
-    cuts = [c for c in (cuts_row["cuts"] or []) if c is not None] if cuts_row else []
-    cut_array = F.array(*[F.lit(float(c)) for c in sorted(set(cuts))]) if cuts else F.array().cast("array<double>")
-    # Range index: how many cut points lie above the value.  Higher values get
-    # lower indexes, and equal values always share a range.
-    ranged = per_value.withColumn("__range", F.size(F.filter(cut_array, lambda x: x > F.col(value))))
-    range_sizes = ranged.groupBy("__range").agg(F.sum("__n").alias("__range_n"))
-    # One row per range: the rows in all earlier (higher-valued) ranges.
-    offsets = range_sizes.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum("__range_n").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("__range", "__offset")
+    # Stored, because both uses below must see the same ranges.
+    sorted_values = per_value.repartitionByRange(ranges, F.col(value).desc())
+    ranged = stored(sorted_values.withColumn("__range", F.spark_partition_id()), "value-ranges")
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("__range").agg(F.sum("__n").alias("__rows")).select("__range", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__offset"))
     within = Window.partitionBy("__range").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
     positions = (
         ranged.withColumn("__higher", F.coalesce(F.sum("__n").over(within), F.lit(0)))

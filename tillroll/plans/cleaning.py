@@ -42,8 +42,9 @@ TRANSACTION_DATA_COLUMNS = ("transaction_id", "customer_id", "product_id", "amou
 
 
 def customers_with_email_status(raw_customers: DataFrame) -> DataFrame:
-    """Raw customers plus ``email_status`` (missing, denied, bad_format, valid)."""
-    return raw_customers.withColumn("email_status", email_status("email"))
+    """Customers without null tokens, plus ``email_status`` (missing, denied, bad_format, valid)."""
+    texts = {c: null_if_token(c) for c in CUSTOMER_COLUMNS}
+    return raw_customers.withColumns(texts).withColumn("email_status", email_status("email"))
 
 
 def customers_email_valid(raw_customers: DataFrame) -> DataFrame:
@@ -98,10 +99,10 @@ def clean_products(raw_products: DataFrame) -> DataFrame:
 
 
 def transactions_prepared(raw_transactions: DataFrame) -> DataFrame:
-    """Null tokens removed from amount and date; ``transaction_date`` parsed."""
+    """Null tokens removed from every text; ``transaction_date`` parsed."""
     return raw_transactions.select(
-        "transaction_id",
-        "customer_id",
+        null_if_token("transaction_id").alias("transaction_id"),
+        null_if_token("customer_id").alias("customer_id"),
         "product_id",
         null_if_token("amount").alias("amount"),
         null_if_token("date").alias("date"),

@@ -40,7 +40,7 @@ def number(col: str) -> str:
 
 EMAIL_FULL_MATCH = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\n?"
 
-THREE_NUMBERS = r"^([0-9]+)[-/. ]([0-9]+)[-/. ]([0-9]+)( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
+THREE_NUMBERS = r"^([0-9]+)[-/. ]([0-9]+)[-/. ]([0-9]+)( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?)?$"
 
 
 def email_status(col: str) -> str:
@@ -97,7 +97,9 @@ def standard_category(col: str) -> str:
 
 CLEANING_CTES = f"""
 cust_flag AS (
-  SELECT customer_id, name, email, row_pos, {email_status('email')} AS email_status FROM raw_customers
+  SELECT {nulled('customer_id')} AS customer_id, {nulled('name')} AS name, {nulled('email')} AS email, row_pos,
+         {email_status('email')} AS email_status
+  FROM raw_customers
 ),
 cust_email_unique AS (
   SELECT * FROM cust_flag WHERE email_status = 'valid'
@@ -124,7 +126,7 @@ clean_products AS (
   ) WHERE price > 0 AND price <= 10000
 ),
 tx_prep AS (
-  SELECT transaction_id, customer_id, product_id, {nulled('amount')} AS amount, {nulled('date')} AS date,
+  SELECT {nulled('transaction_id')} AS transaction_id, {nulled('customer_id')} AS customer_id, product_id, {nulled('amount')} AS amount, {nulled('date')} AS date,
          row_pos, arrived_at, {parsed_date('date')} AS transaction_date
   FROM raw_transactions
 ),
