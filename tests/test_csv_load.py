@@ -7,7 +7,7 @@ import uuid
 
 from tillroll.plans.load import run_load
 from tillroll.session import shared_dir
-from tillroll.sources.csv import export_csv
+from tillroll.sources.exports import replace_csv
 from tillroll.sources.raw import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_TRANSACTIONS, read_export_csv, read_raw
 from tillroll.sources.store import TableStore
 
@@ -18,8 +18,7 @@ def test_csv_exports_load_like_parquet_exports(spark, tiny_dir):
     root = f"{shared_dir(spark)}/csv-load-{uuid.uuid4().hex[:8]}"
     names = (RAW_CUSTOMERS, RAW_PRODUCTS, RAW_TRANSACTIONS)
     raw = [read_raw(spark, tiny_dir, n) for n in names]
-    exports = TableStore(spark, f"{root}/exports")
-    from_csv = [read_export_csv(spark, export_csv(exports, n, df), n) for n, df in zip(names, raw)]
+    from_csv = [read_export_csv(spark, replace_csv(df, f"{root}/exports/{n}"), n) for n, df in zip(names, raw)]
 
     via_parquet = TableStore(spark, f"{root}/parquet")
     via_csv = TableStore(spark, f"{root}/csv")
@@ -37,6 +36,5 @@ def test_junk_in_numeric_csv_columns_becomes_null(spark):
         [("7", "Pen", "Books", "5", "0"), ("abc", "Cup", "Home", "6", "x")],
         "product_id string, name string, category string, price string, row_pos string",
     )
-    store = TableStore(spark, path)
-    got = read_export_csv(spark, export_csv(store, "products", df), RAW_PRODUCTS).orderBy("name").collect()
+    got = read_export_csv(spark, replace_csv(df, path), RAW_PRODUCTS).orderBy("name").collect()
     assert [(r.product_id, r.row_pos) for r in got] == [(None, None), (7, 0)]

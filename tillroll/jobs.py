@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import exact_sum
 from tillroll.plans import cleaning, profiling, quarantine, reports, revenue, sales
 from tillroll.plans import load as loading
 from tillroll.plans.cleaning import CleanTables
@@ -26,7 +27,8 @@ from tillroll.plans.load import run_load, stored_table_counts
 from tillroll.plans.segments import rfm_segments
 from tillroll.plans.synth import generate_exports
 from tillroll.session import shared_dir, stored
-from tillroll.sources.csv import export_csv, read_csv_text
+from tillroll.sources.csv import read_csv_text
+from tillroll.sources.exports import read_monthly_csv, replace_csv, replace_monthly_csv
 from tillroll.sources.raw import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_TRANSACTIONS, REVENUE_PRIOR, read_export_csv, read_raw
 from tillroll.sources.store import TableStore
 from tillroll.streaming.incremental import IncrementalLoader, arrival_day
@@ -440,18 +442,49 @@ def incremental_transaction_load(spark: SparkSession, data_dir: str) -> DataFram
 # ------------------------------------------------------------------ CSV, synthetic data, segments
 
 
-def raw_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round trip of the raw transaction export through headered CSV."""
-    store = TableStore(spark, run_folder(spark, "raw_csv_ingest"))
+def raw_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Round trip of the raw transaction export through headered CSV at ``folder`` (default: a new one)."""
     raw = read_raw(spark, data_dir, RAW_TRANSACTIONS)
-    return read_csv_text(spark, export_csv(store, "raw_transactions_csv", raw), raw.columns)
+    return read_csv_text(spark, replace_csv(raw, folder or run_folder(spark, "raw_csv_ingest")), raw.columns)
 
 
-def export_loaded_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded transactions exported as headered CSV and read back as text."""
-    store = TableStore(spark, run_folder(spark, "export_loaded_transactions_csv"))
+def export_loaded_transactions_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Loaded transactions exported as headered CSV, in place of the last export at ``folder``, and read back as text."""
     loaded = _tables(spark, data_dir).loaded_out()
-    return read_csv_text(spark, export_csv(store, "transactions_csv", loaded), loaded.columns)
+    return read_csv_text(spark, replace_csv(loaded, folder or run_folder(spark, "transactions_csv")), loaded.columns)
+
+
+def _loaded_before(spark: SparkSession, data_dir: str, since: _dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The loaded transactions as they were before the rows that arrived from ``since`` on, and as they are now."""
+    raw_c, raw_p, raw_t = _raw(spark, data_dir)
+    customers, products = (stored(keys, "dimension-keys") for keys in (cleaning.clean_customers(raw_c).select("customer_id"), cleaning.clean_products(raw_p).select("product_id")))
+    both = (cleaning.clean_transactions(rows) for rows in (raw_t.where(F.col("arrived_at") < F.lit(since)), raw_t))
+    return tuple(stored(cleaning.loaded_transactions_staged(rows, customers, products), "loaded") for rows in both)
+
+
+SINCE = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
+
+
+def monthly_csv_exports(spark: SparkSession, data_dir: str, folder: str | None = None, since: _dt.datetime = SINCE) -> DataFrame:
+    """One CSV export per month below ``folder``, first as of ``since``, then brought up to date.
+
+    Returns what the update did to each month, and the month's sales as its export now has them.
+    """
+    folder = folder or run_folder(spark, "monthly_csv_exports")
+    for loaded in _loaded_before(spark, data_dir, since):
+        actions = replace_monthly_csv(loaded, "transaction_date", folder)
+    exported = read_monthly_csv(spark, folder, loaded.columns).groupBy("month").agg(
+        F.count("*").alias("n_transactions"), exact_sum(F.col("amount").cast("double")).alias("amount")
+    )
+    return actions.join(exported, "month", "left").select(
+        F.to_date("month", "yyyy-MM").alias("month_start"), "action",
+        F.coalesce("n_transactions", F.lit(0)).cast("long").alias("n_transactions"), F.coalesce("amount", F.lit(0.0)).alias("amount"),
+    )
+
+
+def transaction_changes_since(spark: SparkSession, data_dir: str, since: _dt.datetime = SINCE) -> DataFrame:
+    """Inserts, updates and deletes that bring a copy of the loaded transactions as of ``since`` up to date."""
+    return sales.changes(*_loaded_before(spark, data_dir, since), key="transaction_id")
 
 
 def generate_dirty_test_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,9 +560,9 @@ def database_from_csv_exports(spark: SparkSession, data_dir: str, exports: str |
 
     ``exports`` and ``target`` are the folders of both; without them, each run gets new ones.
     """
-    folder = TableStore(spark, exports or run_folder(spark, "csv_exports"))
+    folder = exports or run_folder(spark, "csv_exports")
     paths = [
-        export_csv(folder, name, read_raw(spark, data_dir, name).orderBy("row_pos").select(*columns))
+        replace_csv(read_raw(spark, data_dir, name).orderBy("row_pos").select(*columns), f"{folder}/{name}")
         for name, columns in PLAIN_EXPORTS.items()
     ]
     return load_database(spark, *paths, target=target or run_folder(spark, "database"))

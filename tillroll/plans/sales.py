@@ -47,6 +47,17 @@ def replace_sales_table(store: TableStore, detail: DataFrame) -> DataFrame:
     return store.spark.read.schema(monthly.schema).parquet(*store.paths(SALES_TABLE)).select(detail.columns)
 
 
+def changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """``change`` (insert, update or delete) and the new row, or the old one of a delete, for each ``key`` that differs.
+
+    Both tables hold each key once; null is a key like any other.
+    """
+    sides = [rows.select(F.struct(*before.columns).alias(name)) for name, rows in (("old", before), ("new", after))]
+    both = sides[0].join(sides[1], F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")), "full")
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(change.alias("change"), F.coalesce("new", "old").alias("row")).select("change", "row.*")
+
+
 def pseudonymised(loaded: DataFrame, products: DataFrame, secret: str) -> DataFrame:
     """Loaded transactions with their category, and a keyed pseudonym instead of the customer.
 

@@ -1,9 +1,7 @@
 """CSV import and export of tables as text.
 
-Export writes a new folder of headered CSV files (it never writes over an
-existing folder; to replace an export, publish a new version through
-:class:`~tillroll.sources.store.TableStore`, see :func:`export_csv`): every value is quoted when it
-needs to be, quotes inside values are doubled, and outer spaces are kept
+Export writes a new folder of headered CSV files
+(:mod:`~tillroll.sources.exports` replaces one): every value is quoted when it needs to be, quotes inside values are doubled, and outer spaces are kept
 (Spark's writer trims them unless told otherwise).  NULL is written as an
 empty field and the empty string as ``""``.  Timestamps are written in UTC as
 ISO-8601 with microseconds.
@@ -18,9 +16,9 @@ reader fails on a malformed file instead of skipping rows.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.missing import null_if_token
@@ -29,10 +27,11 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as headered CSV into the new folder ``path``."""
+def write_csv(df: DataFrame, path: str, divided_by: str | None = None) -> None:
+    """Writes ``df`` as headered CSV into the new folder ``path``, with a folder for each value of ``divided_by``."""
+    writer = df.write.partitionBy(divided_by) if divided_by else df.write
     (
-        df.write.mode("errorifexists")
+        writer.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -53,6 +52,7 @@ def read_csv_text(
     multi_line: bool = True,
     position: str | None = None,
     null_tokens: bool = True,
+    added: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Reads headered CSV by column name, all columns as text, null tokens as NULL.
 
@@ -61,7 +61,7 @@ def read_csv_text(
     ``columns`` selects (and orders) columns by header name; a missing one is
     an error.  ``position`` names a column that gives the order of the rows;
     where the files lack it, it is made from the order of their names and the
-    rows' order in them.
+    rows' order in them.  ``added`` columns may use the file's ``_metadata``.
     """
     df = (
         spark.read.option("header", True)
@@ -81,7 +81,8 @@ def read_csv_text(
     missing = [c for c in names if c not in df.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
-    return df.select(*[null_if_token(F.col(c)).alias(c) for c in names]) if null_tokens else df.select(*names)
+    more = [value.alias(name) for name, value in (added or {}).items()]
+    return df.select(*[null_if_token(F.col(c)).alias(c) if null_tokens else F.col(c) for c in names], *more)
 
 
 def _with_position(df: DataFrame, name: str) -> DataFrame:
@@ -102,15 +103,3 @@ def _with_position(df: DataFrame, name: str) -> DataFrame:
 def _by_number(file: str) -> str:
     """Sorts names with their numbers by value: ``part-99999`` comes before ``part-100000``."""
     return re.sub(r"\d+", lambda number: number[0].zfill(20), file)
-
-
-def export_csv(store, name: str, df: DataFrame) -> list[str]:
-    """Replaces the CSV export ``name`` in ``store`` with ``df``; returns its folders.
-
-    The export is written to a new version folder and published; readers of
-    the export always get one complete version, the latest.
-    """
-    reserved = store.reserve(name)
-    write_csv(df, reserved["path"])
-    store.publish([reserved])
-    return store.paths(name)
