@@ -5,14 +5,17 @@ from __future__ import annotations
 
 import bisect
 import math
+import uuid
 
 from pyspark.sql import functions as F
 
 from tillroll import jobs
-from tillroll.plans import reports, reports_sql
+from tillroll.plans import reports, reports_sql, sketches
 from tillroll.plans.cleaning import CleanTables
 from tillroll.plans.synth import generate_exports
+from tillroll.session import shared_dir
 from tillroll.sources.raw import read_raw
+from tillroll.sources.store import TableStore
 
 
 def test_distinct_customers_by_month_within_five_percent(spark, small_dir, duck):
@@ -103,3 +106,17 @@ def test_revenue_balances(spark, small_dir):
     row = jobs.revenue_balance_check(spark, small_dir).first()
     assert row.status == "PASS"
     assert math.isclose(row.loaded_amount, row.revenue_amount, rel_tol=1e-9)
+
+
+def test_a_new_day_leaves_old_days_unread(spark):
+    store = TableStore(spark, f"{shared_dir(spark)}/sketches-{uuid.uuid4().hex[:8]}")
+    rows = spark.range(20_000).select((F.col("id") % 7000).alias("v"), F.when(F.col("id") % 4 > 0, "x").alias("w"), F.date_add(F.lit("2024-01-01"), (F.col("id") / 5000).cast("int")).alias("day"))
+    first = rows.where("day < '2024-01-03'")
+    assert sketches.add_days(store, "t", first, F.col("day")) == 10_000
+    # The old day now has other rows, which would show if it were read again.
+    changed = rows.where("day >= '2024-01-03'").unionByName(first.withColumn("v", F.lit(-1)))
+    assert sketches.add_days(store, "t", changed, F.col("day")) == 10_000
+    assert sketches.add_days(store, "t", changed, F.col("day")) == 0
+    found = {r.column_name: r for r in sketches.estimates(store, "t").collect()}
+    assert abs(found["v"].approx_distinct - 7000) < 350 and found["w"].approx_distinct == 1
+    assert (found["w"].n_rows, found["w"].n_nulls) == (20_000, 5000)

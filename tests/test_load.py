@@ -9,10 +9,11 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import helpers as H
 from tillroll.plans import revenue
-from tillroll.plans.load import LoadCheckError, reconcile, run_load
+from tillroll.plans.load import STORED_SCHEMAS, LoadCheckError, reconcile, run_load
 from tillroll.session import shared_dir
 from tillroll.sources.store import TableStore
 
@@ -84,6 +85,40 @@ def test_upsert_replaces_matching_keys_and_keeps_others(spark):
     assert got == {"A": (1.0, T0), "B": (5.0, T1), "C": (3.0, T1)}
 
 
+def test_a_merge_leaves_the_stored_table_where_it_is(spark):
+    store = new_store(spark)
+    old = spark.range(1000).select(F.col("id").cast("string").alias("customer_id"), F.lit("a").alias("customer_name"), F.lit("e").alias("customer_email"), F.lit(1.0).alias("total_transaction_amount"), F.lit(T0).alias("created_at"))
+    store.replace(revenue.REVENUE_TABLE, old, clustered_by="customer_id")
+    fresh = spark.range(900, 1100).select(F.col("id").cast("string").alias("customer_id"), F.lit("b").alias("customer_name"), F.lit("e").alias("customer_email"), F.lit(2.0).alias("total_transaction_amount"))
+    merged = revenue.merge_revenue(store.read(revenue.REVENUE_TABLE), fresh, T1)
+    assert {r.customer_name: r["count"] for r in merged.groupBy("customer_name").count().collect()} == {"a": 900, "b": 200}
+    merged.collect()
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_loaded_tables_answer_sql(spark):
+    from tillroll.jobs import ask
+
+    store, name = new_store(spark), f"made_up_{uuid.uuid4().hex[:8]}"
+    run_load(spark, store, *sample_exports(spark), load_time=T0)
+    query = "SELECT c.name, sum(t.amount) AS s FROM transactions t JOIN customers c USING (customer_id) GROUP BY c.name"
+    assert sorted(map(tuple, ask(spark, name, store.root, query).collect())) == [("A", 7.5), ("B", 1.0)]
+    for table, schema in STORED_SCHEMAS.items():
+        assert [(f.name, f.dataType) for f in spark.table(f"{name}.{table}").schema] == [(f.name, f.dataType) for f in schema]
+    with pytest.raises(LoadCheckError):
+        run_load(spark, store, *sample_exports(spark, name_b=None), load_time=T1)
+    assert ask(spark, name, store.root, query).count() == 2
+    run_load(spark, store, *sample_exports(spark, name_b="Bea"), load_time=T1)
+    assert sorted(r.name for r in ask(spark, name, store.root, query).collect()) == ["A", "Bea"]
+    # A table of someone else is neither replaced nor dropped.
+    spark.range(1).write.saveAsTable(f"{name}.other")
+    store.replace("other", spark.range(2))
+    with pytest.raises(ValueError):
+        store.declare(name)
+    assert spark.table(f"{name}.other").count() == 1
+
+
 def test_upsert_creates_table_and_rejects_repeated_ids(spark):
     store = new_store(spark)
     fresh = spark.createDataFrame(
@@ -122,8 +157,6 @@ def test_store_appends_and_republished_parts(spark):
     store.append("t", spark.range(3, 5), tag="b")
     store.append("t", spark.range(3, 5), tag="b")
     assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 3, 4]
-    store.compact("t")
-    assert len(store.paths("t")) == 1 and sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 3, 4]
     store.replace("t", spark.range(1))
     assert store.read("t").count() == 1
 

@@ -15,7 +15,7 @@ from tillroll.operators.components import connected_components
 from tillroll.operators.integrity import keep_referenced
 from tillroll.operators.dedup import keep_first
 from tillroll.plans.load import run_load
-from tillroll.session import shared_dir
+from tillroll.session import RECOMMENDED_CONF, shared_dir
 from tillroll.sources.raw import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_TRANSACTIONS, read_export_csv
 from tillroll.sources.store import TableStore
 from tillroll.streaming.incremental import IncrementalLoader
@@ -64,6 +64,25 @@ def test_a_hot_key_is_split(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_orphans_are_dropped_before_the_shuffle(spark, tmp_path):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        **{k: v for k, v in RECOMMENDED_CONF.items() if "bloomFilter" in k}, "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for name, rows in (("parents", 100), ("rows", 10_000)):
+            spark.range(rows).select(F.sha1(F.col("id").cast("string")).alias("customer_id")).write.parquet(f"{tmp_path}/{name}")
+        kept = keep_referenced(spark.read.parquet(f"{tmp_path}/rows"), {"customer_id": spark.read.parquet(f"{tmp_path}/parents")})
+        assert len(kept.collect()) == 100
+        assert "might_contain" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_plain_csv_files_load_in_file_order(spark, tmp_path):
     files = {
         RAW_CUSTOMERS: "customer_id,name,email\nc1,Ann,a@x.com\nc1,Other,b@x.com\nc2,Twin,a@x.com\n",

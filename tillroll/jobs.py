@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_sum
-from tillroll.plans import cleaning, profiling, quarantine, reports, revenue, sales
+from tillroll.plans import cleaning, profiling, quarantine, reports, revenue, sales, sketches
 from tillroll.plans import load as loading
 from tillroll.plans.cleaning import CleanTables
 from tillroll.plans.load import run_load, stored_table_counts
@@ -89,12 +89,12 @@ def etl_load(spark: SparkSession, data_dir: str, target: str | None = None) -> D
     return run_load(spark, store, *_raw(spark, data_dir), load_time=run_time())
 
 
-def _load_and_refresh(spark: SparkSession, data_dir: str, job: str) -> tuple[TableStore, CleanTables]:
+def _load_and_refresh(spark: SparkSession, data_dir: str, job: str, target: str | None = None) -> tuple[TableStore, CleanTables]:
     """Runs the load, seeds the stored revenue table with the prior one, merges fresh revenue."""
-    store = TableStore(spark, run_folder(spark, job))
+    store = TableStore(spark, target or run_folder(spark, job))
     raw = _raw(spark, data_dir)
     run_load(spark, store, *raw, load_time=run_time())
-    store.replace(revenue.REVENUE_TABLE, read_raw(spark, data_dir, REVENUE_PRIOR))
+    store.replace(revenue.REVENUE_TABLE, read_raw(spark, data_dir, REVENUE_PRIOR), clustered_by="customer_id")
     stored_customers = store.read("customers").select("customer_id", "name", "email")
     fresh = revenue.fresh_revenue(stored_customers, store.read("transactions"))
     revenue.refresh_revenue_table(store, fresh, run_time())
@@ -140,6 +140,46 @@ def loaded_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_table_counts(spark, store)
 
 
+CUSTOMER_OVERVIEW_SQL = """
+SELECT r.customer_id, c.email, r.total_transaction_amount AS revenue,
+       count(DISTINCT p.category) AS n_categories, max(t.transaction_date) AS last_date
+FROM customer_revenue r
+LEFT JOIN customers c ON c.customer_id = r.customer_id
+LEFT JOIN transactions t ON t.customer_id = r.customer_id
+LEFT JOIN products p ON p.product_id = t.product_id
+GROUP BY r.customer_id, c.email, r.total_transaction_amount
+"""
+
+
+def ask(spark: SparkSession, database: str, location: str, query: str) -> DataFrame:
+    """The answer to ``query`` over the tables of the last complete load into ``location``.
+
+    The query names the tables customers, products, transactions and
+    customer_revenue.  They are declared in the Spark database ``database``
+    first, so this works in any session that can reach ``location``.
+    """
+    TableStore(spark, location).declare(database)
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(query)  # names are looked up here, not when rows are read
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
+def sql_on_loaded_database(
+    spark: SparkSession, data_dir: str, database: str | None = None, location: str | None = None, query: str = CUSTOMER_OVERVIEW_SQL
+) -> DataFrame:
+    """Loads the exports and merges revenue into a named database, then answers ``query`` from it.
+
+    By default: every customer of the revenue table with their email, revenue,
+    number of product categories bought, and last purchase.
+    """
+    location = location or run_folder(spark, "database")
+    _load_and_refresh(spark, data_dir, "database", location)
+    return ask(spark, database or f"sales_{uuid.uuid4().hex[:12]}", location, query)
+
+
 def revenue_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the revenue merge does to each customer: inserted, updated, unchanged or kept stale."""
     tables = _tables(spark, data_dir)
@@ -373,10 +413,16 @@ def null_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_token_counts({RAW_CUSTOMERS: c, RAW_PRODUCTS: p, RAW_TRANSACTIONS: t})
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact rows and NULLs and estimated distinct values per raw column."""
+def approx_distinct_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Exact rows and NULLs and estimated distinct values per raw column.
+
+    Transactions are summed up day by day in the store at ``target``; a later
+    run into it reads only the days that arrived since.
+    """
     c, p, t = _raw(spark, data_dir)
-    return profiling.approx_distinct_counts({RAW_CUSTOMERS: c, RAW_PRODUCTS: p, RAW_TRANSACTIONS: t})
+    store = TableStore(spark, target or run_folder(spark, "distinct_sketches"))
+    sketches.add_days(store, RAW_TRANSACTIONS, t, arrival_day())
+    return profiling.approx_distinct_counts({RAW_CUSTOMERS: c, RAW_PRODUCTS: p}).unionByName(sketches.estimates(store, RAW_TRANSACTIONS))
 
 
 def daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

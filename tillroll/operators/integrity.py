@@ -9,6 +9,8 @@ Joins here are equi-joins on keys.  No broadcast hint is forced: adaptive
 query execution measures the key side at run time and broadcasts it only
 when it is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``; larger
 sides use a sort-merge join whose hot keys are split by the skew-join rule.
+Before such a join, Spark can drop most orphans with a Bloom filter of the
+parent's keys, so that they are never shuffled (see ``RECOMMENDED_CONF``).
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ def keep_referenced(df: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     """
     out = df
     for key, parent in parents.items():
-        out = _with_hash(out, key).join(_with_hash(parent.select(key).where(F.col(key).isNotNull()), key), [key, KEY_HASH], "left_semi")
+        # Spark builds a Bloom filter only of a side with a filter that may drop rows; this one drops none.
+        keys = parent.select(key).where(F.col(key).isNotNull() & (F.hash(key) >= F.lit(-(2**31))))
+        out = _with_hash(out, key).join(_with_hash(keys, key), [key, KEY_HASH], "left_semi")
         out = out.select(df.columns)
     return out
 

@@ -71,16 +71,15 @@ def exact_cents_revenue(clean_customers: DataFrame, loaded: DataFrame) -> DataFr
 
 
 def merge_revenue(stored: DataFrame, fresh: DataFrame, run_time: _dt.datetime) -> DataFrame:
-    """Keyed merge: fresh rows (stamped ``run_time``) plus stored rows without a fresh row."""
-    stamped = fresh.select(
-        "customer_id",
-        "customer_name",
-        "customer_email",
-        "total_transaction_amount",
-        F.lit(run_time).cast("timestamp").alias("created_at"),
-    )
-    kept = stored.select(*REVENUE_COLUMNS).join(fresh.select("customer_id"), "customer_id", "left_anti")
-    return stamped.unionByName(kept)
+    """Keyed merge: fresh rows (stamped ``run_time``) plus stored rows without a fresh row.
+
+    A full join, because it leaves a stored table that is clustered by customer
+    where it is: only the fresh rows are shuffled.
+    """
+    values = REVENUE_COLUMNS[1:]
+    stamped = fresh.withColumn("created_at", F.lit(run_time).cast("timestamp"))
+    sides = (rows.select("customer_id", F.struct(*values).alias(name)) for name, rows in (("old", stored), ("new", stamped)))
+    return next(sides).join(next(sides), "customer_id", "full").select("customer_id", F.coalesce("new", "old").alias("row")).select("customer_id", "row.*")
 
 
 def merge_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -182,7 +181,7 @@ def refresh_revenue_table(store: TableStore, fresh: DataFrame, run_time: _dt.dat
     fresh = stored(fresh, "fresh-revenue")
     _check_unique(fresh)
     merged = merge_revenue(store.read(REVENUE_TABLE), fresh, run_time)
-    published = store.replace(REVENUE_TABLE, merged)
+    published = store.replace(REVENUE_TABLE, merged, clustered_by="customer_id")
     published["n_rows"] = store.read(REVENUE_TABLE).count()
     return published
 
@@ -193,7 +192,7 @@ def rebuild_revenue_table(store: TableStore, fresh: DataFrame, run_time: _dt.dat
     The new version is written, checked for repeated customer ids and only then published.
     """
     stamped = fresh.withColumn("created_at", F.lit(run_time).cast("timestamp"))
-    published = store.stage(REVENUE_TABLE, stamped.select(*REVENUE_COLUMNS))
+    published = store.stage(REVENUE_TABLE, stamped.select(*REVENUE_COLUMNS), clustered_by="customer_id")
     _check_unique(store.spark.read.schema(REVENUE_SCHEMA).parquet(published["path"]))
     store.publish([published])
     published["n_rows"] = store.read(REVENUE_TABLE).count()

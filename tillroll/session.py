@@ -9,12 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for.  Adaptive execution re-plans joins with
 # measured sizes (broadcasting only what is measured to be small), coalesces
-# small shuffle partitions and splits skewed join partitions.
+# small shuffle partitions and splits skewed join partitions.  Runtime Bloom
+# filters drop rows without a partner before a large join shuffles them; the
+# filter has at most 8 MB and tells about seven million keys apart.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(64 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -12,11 +12,17 @@ manifest append, which makes a multi-table load atomic.
 
 Old versions are kept (they are what a reader of the previous version may
 still be scanning); removing them is an operator's retention decision.
+
+Everything else is Spark's: the current versions can be declared as ordinary
+tables of a Spark database (:meth:`TableStore.declare`) and then be queried
+with SQL.  A table that is merged by key can be stored in buckets of that key,
+which lets Spark join it without shuffling it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import time
 import uuid
 from collections.abc import Mapping
@@ -33,6 +39,8 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("published_at", T.TimestampType(), False),
         T.StructField("tag", T.StringType(), True),
         T.StructField("mode", T.StringType(), True),
+        T.StructField("clustered_by", T.StringType(), True),
+        T.StructField("buckets", T.IntegerType(), True),
     ]
 )
 
@@ -90,10 +98,6 @@ class TableStore:
         self._entries("")
         return sorted({r["table_name"] for r in self._rows or [] if r["table_name"].startswith(prefix)})
 
-    def last_tag(self, table: str) -> str | None:
-        row = self.current(table)
-        return None if row is None else row["tag"]
-
     def current(self, table: str, tag_below: str | None = None) -> Mapping | None:
         """Manifest row of the current version (optionally the latest with ``tag < tag_below``)."""
         rows = self._entries(table)
@@ -127,24 +131,75 @@ class TableStore:
         paths = self.paths(table, tag_below)
         if not paths:
             raise KeyError(f"table {table!r} has no published version under {self.root}")
+        if len(paths) == 1 and tag_below is None and self.current(table)["buckets"]:
+            return self.spark.table(self._declared(self._own_database(), table))
         return self.spark.read.parquet(*paths)
 
+    # -------------------------------------------------------------- Spark's catalog
+
+    def declare(self, database: str) -> list[str]:
+        """Declares the current versions as tables of the Spark database ``database``; returns their names.
+
+        Sessions that share a catalog need this once after each load, others
+        once each.  Tables fed by appended parts are left out.  A table of that
+        name that belongs to someone else is an error, and stays.
+        """
+        self._create(database)
+        return [self._declared(database, t) for t in self.tables() if len(self.paths(t)) == 1]
+
+    def _own_database(self) -> str:
+        name = f"store_{hashlib.md5(self.root.encode()).hexdigest()}"
+        self._create(name)
+        return name
+
+    def _create(self, database: str) -> None:
+        if not self.spark.catalog.databaseExists(database):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
+
+    def _declared(self, database: str, table: str) -> str:
+        name, row = f"`{database}`.`{table}`", self.current(table)
+        if self.spark.catalog.tableExists(name):
+            facts = {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+            place = facts.get("Location", "")
+            if place.endswith(f"/{table}/v={row['version']}"):
+                return name
+            if facts.get("Type") != "EXTERNAL" or f"/{table}/v=" not in place:
+                raise ValueError(f"{name} is not a table of this store")
+            self.spark.sql(f"DROP TABLE {name}")  # the declaration; the files of an external table stay
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(row["path"]).schema)
+        key = row["clustered_by"]
+        layout = f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {row['buckets']} BUCKETS" if row["buckets"] else ""
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{row['path']}'")
+        return name
+
+    # -------------------------------------------------------------- writing
+
     def reserve(self, table: str, mode: str = REPLACE) -> dict:
         """A new, empty version folder for ``table``; write it in any format, then publish."""
         version = new_version()
         return {"table_name": table, "version": version, "path": f"{self.root}/{table}/v={version}", "mode": mode}
 
-    def stage(self, table: str, df: DataFrame, mode: str = REPLACE) -> dict:
-        """Writes ``df`` as a new, not yet published version (or appended part) of ``table``."""
+    def stage(self, table: str, df: DataFrame, mode: str = REPLACE, clustered_by: str | None = None) -> dict:
+        """Writes ``df`` as a new, not yet published version (or appended part) of ``table``.
+
+        With ``clustered_by``, rows are stored in as many buckets of that column as a shuffle has partitions.
+        """
         reserved = self.reserve(table, mode)
-        df.write.mode("errorifexists").parquet(reserved["path"])
-        return reserved
+        if clustered_by is None:
+            df.write.mode("errorifexists").parquet(reserved["path"])
+            return reserved
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # Spark writes buckets only for a declared table.
+        name = f"`{self._own_database()}`.`writing_{uuid.uuid4().hex}`"
+        df.write.bucketBy(buckets, clustered_by).sortBy(clustered_by).option("path", reserved["path"]).format("parquet").saveAsTable(name)
+        self.spark.sql(f"DROP TABLE {name}")  # the declaration; the files of an external table stay
+        return {**reserved, "clustered_by": clustered_by, "buckets": buckets}
 
     def publish(self, staged: list[dict], tag: str | None = None) -> None:
         """Makes staged versions current, all of them in one manifest append."""
         now = _dt.datetime.now(_dt.timezone.utc)
         rows = [
-            (s["table_name"], s["version"], s["path"], now, tag, s.get("mode", REPLACE))
+            (s["table_name"], s["version"], s["path"], now, tag, s.get("mode", REPLACE), s.get("clustered_by"), s.get("buckets"))
             for s in staged
         ]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
@@ -152,9 +207,9 @@ class TableStore:
         )
         self._rows = None
 
-    def replace(self, table: str, df: DataFrame, tag: str | None = None) -> dict:
+    def replace(self, table: str, df: DataFrame, tag: str | None = None, clustered_by: str | None = None) -> dict:
         """Full refresh: stage and publish one table."""
-        staged = self.stage(table, df)
+        staged = self.stage(table, df, clustered_by=clustered_by)
         self.publish([staged], tag)
         return staged
 
@@ -164,14 +219,6 @@ class TableStore:
         self.publish([staged], tag)
         return staged
 
-    def compact(self, table: str, tag: str | None = None) -> dict:
-        """Rewrites the current content of ``table`` (base plus appended parts) as one version.
-
-        A table fed by many small appends (a stream's history) is read from
-        one folder afterwards instead of hundreds; the parts themselves stay.
-        """
-        return self.replace(table, self.read(table), tag)
-
     def create_if_absent(self, table: str, schema: T.StructType) -> bool:
         """Publishes an empty version with ``schema`` when ``table`` has none yet."""
         return bool(self.create_all_if_absent({table: schema}))
