@@ -10,6 +10,8 @@ from tillroll.plans import cleaning_sql, exports_sql, profiling_sql, quarantine_
 from tillroll.streaming import feed_sql
 
 CASES = {
+    "sql_on_loaded_database": (jobs.sql_on_loaded_database, revenue_sql.CUSTOMER_OVERVIEW_SQL),
+    "customer_detail_history": (jobs.customer_detail_history, revenue_sql.CUSTOMER_DETAIL_HISTORY_SQL),
     "clean_customers": (jobs.clean_customers, cleaning_sql.CLEAN_CUSTOMERS_SQL),
     "clean_products": (jobs.clean_products, cleaning_sql.CLEAN_PRODUCTS_SQL),
     "clean_transactions": (jobs.clean_transactions, cleaning_sql.CLEAN_TRANSACTIONS_SQL),

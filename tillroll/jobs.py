@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import secrets
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,11 @@ from tillroll.plans.cleaning import CleanTables
 from tillroll.plans.load import run_load, stored_table_counts
 from tillroll.plans.segments import rfm_segments
 from tillroll.plans.synth import generate_exports
+from tillroll.plans.upkeep import HISTORY_COLUMNS, Erasures, corrected, with_todays_details
 from tillroll.session import shared_dir, stored
 from tillroll.sources.csv import read_csv_text
 from tillroll.sources.exports import read_monthly_csv, replace_csv, replace_monthly_csv
-from tillroll.sources.raw import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_TRANSACTIONS, REVENUE_PRIOR, read_export_csv, read_raw
+from tillroll.sources.raw import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_TRANSACTIONS, REVENUE_PRIOR, read_export_csv, read_intact_csv, read_raw
 from tillroll.sources.store import TableStore
 from tillroll.streaming.incremental import IncrementalLoader, arrival_day
 
@@ -652,3 +654,90 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers of the last 1, 7 and 30 days, for every day."""
     loaded = _tables(spark, data_dir).loaded_out().select("customer_id", "transaction_date")
     return sales.rolling_active_customers(stored(loaded.distinct(), "buying-days"))
+
+
+# ------------------------------------------------------------------ between loads
+
+
+def customer_detail_history(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: _dt.datetime = _dt.datetime(2027, 1, 1, tzinfo=_dt.timezone.utc)
+) -> DataFrame:
+    """Every version of each customer's name and email with the time it was valid.
+
+    The first run into the store at ``target`` takes the details of the prior
+    revenue table as those known before; later runs go on from the stored history.
+    """
+    store = TableStore(spark, target or run_folder(spark, "customer_detail_history"))
+    if store.exists("customer_history"):
+        history = store.read("customer_history")
+    else:
+        known = read_raw(spark, data_dir, REVENUE_PRIOR)
+        history = known.select(
+            "customer_id", F.col("customer_name").alias("name"), F.col("customer_email").alias("email"),
+            F.col("created_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"),
+        )
+    store.replace("customer_history", with_todays_details(history, clean_customers(spark, data_dir), run_time))
+    return store.read("customer_history").select(*HISTORY_COLUMNS)
+
+
+def load_with_corrections(spark: SparkSession, data_dir: str, corrections: DataFrame, target: str | None = None) -> DataFrame:
+    """Loads the exports with corrected dates and amounts, and returns the stored transactions.
+
+    ``corrections`` has ``row_pos``, ``date`` and ``amount`` as text; they are
+    stored beside the tables, and the export stays as it is.  Rows that are
+    still rejected go to the table ``quarantine``.  The result tells each row's
+    place in the export, and whether it was corrected.
+    """
+    store = TableStore(spark, target or run_folder(spark, "load_with_corrections"))
+    store.replace("corrections", corrections)
+    corrections = store.read("corrections")
+    raw_c, raw_p, raw_t = _raw(spark, data_dir)
+    fixed = corrected(raw_t, corrections)
+    run_load(spark, store, raw_c, raw_p, fixed, load_time=run_time())
+    store.replace("quarantine", quarantine.rejected_rows(raw_c, raw_p, fixed))
+    # A stored transaction is the first row of its id that passes the date rules.
+    places = cleaning.transactions_id_unique(fixed).select("transaction_id", "row_pos")
+    loaded = store.read("transactions").drop("created_at").join(places, "transaction_id")
+    return loaded.join(corrections.select("row_pos", F.lit(True).alias("corrected")), "row_pos", "left").select(
+        *cleaning.TRANSACTION_COLUMNS, "row_pos", F.coalesce("corrected", F.lit(False)).alias("corrected")
+    )
+
+
+def load_without_erased(spark: SparkSession, data_dir: str, requested: DataFrame | None = None, target: str | None = None) -> DataFrame:
+    """Loads everything but erased customers, and returns the stored revenue table.
+
+    ``requested`` adds customers to erase, by ``customer_id``; the store at
+    ``target`` remembers them, so later loads leave them out too.  Table
+    ``erasure_report`` has the number of rows left out of each input.
+    """
+    store = TableStore(spark, target or run_folder(spark, "load_without_erased"))
+    erasures = Erasures(store)
+    raw_c, raw_p, raw_t = _raw(spark, data_dir)
+    if requested is not None:
+        erasures.add(requested, raw_c)
+    whole = {RAW_CUSTOMERS: raw_c, RAW_TRANSACTIONS: raw_t, REVENUE_PRIOR: store.read(revenue.REVENUE_TABLE) if store.exists(revenue.REVENUE_TABLE) else read_raw(spark, data_dir, REVENUE_PRIOR)}
+    left = {name: erasures.without(rows) for name, rows in whole.items()}
+    counts = [(name, rows.count() - left[name].count()) for name, rows in whole.items()]
+    store.replace("erasure_report", spark.createDataFrame(counts, "table_name string, erased_rows long"))
+    run_load(spark, store, left[RAW_CUSTOMERS], raw_p, left[RAW_TRANSACTIONS], load_time=run_time())
+    store.replace(revenue.REVENUE_TABLE, left[REVENUE_PRIOR], clustered_by="customer_id")
+    fresh = revenue.fresh_revenue(store.read("customers"), store.read("transactions"))
+    revenue.refresh_revenue_table(store, fresh, run_time())
+    return store.read(revenue.REVENUE_TABLE).drop("created_at")
+
+
+def load_intact_records(spark: SparkSession, customers, products, transactions, target: str | None = None) -> DataFrame:
+    """Loads CSV exports (paths) without their damaged records, and returns the stored transactions.
+
+    Damaged records go to the table ``damaged_records`` with their export and
+    their text; ``record_report`` counts intact and damaged records per export.
+    """
+    store = TableStore(spark, target or run_folder(spark, "load_intact_records"))
+    paths = {RAW_CUSTOMERS: customers, RAW_PRODUCTS: products, RAW_TRANSACTIONS: transactions}
+    parts = {name: read_intact_csv(spark, path, name) for name, path in paths.items()}
+    damaged = reduce(DataFrame.union, (bad.select(F.lit(name).alias("export"), "record") for name, (_, bad) in parts.items()))
+    store.replace("damaged_records", damaged)
+    counts = [(name, good.count(), bad.count()) for name, (good, bad) in parts.items()]
+    store.replace("record_report", spark.createDataFrame(counts, "export string, intact long, damaged long"))
+    run_load(spark, store, *(good for good, _ in parts.values()), load_time=run_time())
+    return store.read("transactions").drop("created_at")

@@ -103,3 +103,31 @@ SELECT (SELECT sum(amount) FROM loaded_transactions) AS loaded_amount,
 """,
     _FRESH,
 )
+
+CUSTOMER_OVERVIEW_SQL = with_cleaning(
+    """
+SELECT m.customer_id, c.email, m.total_transaction_amount AS revenue, count(DISTINCT p.category) AS n_categories,
+       max(t.transaction_date) AS last_date
+FROM merged m LEFT JOIN clean_customers c USING (customer_id) LEFT JOIN loaded_transactions t USING (customer_id)
+LEFT JOIN clean_products p USING (product_id)
+GROUP BY ALL
+""",
+    _FRESH,
+)
+
+# Details as known before the run, and as they are at its time, the start of 2027.
+CUSTOMER_DETAIL_HISTORY_SQL = with_cleaning(
+    """
+SELECT o.customer_id, o.customer_name AS name, o.customer_email AS email, timezone('UTC', o.created_at) AS valid_from,
+       CASE WHEN same THEN NULL ELSE TIMESTAMP '2027-01-01' END AS valid_to, same AS is_current
+FROM (
+  SELECT o.*, EXISTS (SELECT 1 FROM clean_customers c WHERE c.customer_id = o.customer_id
+    AND c.name IS NOT DISTINCT FROM o.customer_name AND c.email IS NOT DISTINCT FROM o.customer_email) AS same
+  FROM revenue_prior o
+) o
+UNION ALL
+SELECT customer_id, name, email, TIMESTAMP '2027-01-01', NULL, true FROM clean_customers c
+WHERE NOT EXISTS (SELECT 1 FROM revenue_prior o WHERE c.customer_id = o.customer_id
+  AND c.name IS NOT DISTINCT FROM o.customer_name AND c.email IS NOT DISTINCT FROM o.customer_email)
+"""
+)

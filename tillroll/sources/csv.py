@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.missing import null_if_token
@@ -63,17 +63,7 @@ def read_csv_text(
     where the files lack it, it is made from the order of their names and the
     rows' order in them.  ``added`` columns may use the file's ``_metadata``.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path if isinstance(path, str) else list(path))
-    )
+    df = _reader(spark, multi_line).option("mode", "FAILFAST").csv(path if isinstance(path, str) else list(path))
     names = list(columns) if columns is not None else df.columns
     if position is not None and position not in df.columns:
         df = _with_position(df, position)
@@ -85,6 +75,34 @@ def read_csv_text(
     return df.select(*[null_if_token(F.col(c)).alias(c) if null_tokens else F.col(c) for c in names], *more)
 
 
+def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
+DAMAGED = "__damaged"
+
+
+def read_csv_records(spark: SparkSession, path: str | Sequence[str], position: str, multi_line: bool = True) -> DataFrame:
+    """As :func:`read_csv_text` without null tokens, but damaged records do not fail the read.
+
+    Column ``__damaged`` has the text of a record with more or fewer fields
+    than the header, and null for an intact one.
+    """
+    paths = path if isinstance(path, str) else list(path)
+    header = _reader(spark, multi_line).csv(paths).columns
+    schema = ", ".join(f"`{c}` string" for c in [*header, DAMAGED])
+    df = _reader(spark, multi_line).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", DAMAGED).schema(schema).csv(paths)
+    return df if position in header else _with_position(df, position)
+
+
 def _with_position(df: DataFrame, name: str) -> DataFrame:
     """Adds the order of the rows: rank of the file, start of its block, number within the task.
 

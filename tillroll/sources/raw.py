@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.sources.csv import read_csv_text
+from tillroll.session import stored
+from tillroll.sources.csv import DAMAGED, read_csv_records, read_csv_text
 
 RAW_CUSTOMERS = "raw_customers"
 RAW_PRODUCTS = "raw_products"
@@ -117,3 +118,11 @@ def read_export_csv(spark: SparkSession, path: str | Sequence[str], name: str) -
     are taken in the order of their names and rows.
     """
     return conform(read_csv_text(spark, path, position="row_pos", null_tokens=False), RAW_SCHEMAS[name], OPTIONAL_COLUMNS.get(name), lenient=True)
+
+
+def read_intact_csv(spark: SparkSession, path: str | Sequence[str], name: str) -> tuple[DataFrame, DataFrame]:
+    """A raw export as by :func:`read_export_csv`, without its damaged records, and the text of those as ``record``."""
+    records = stored(read_csv_records(spark, path, position="row_pos"), "records")
+    intact = records.where(F.col(DAMAGED).isNull()).drop(DAMAGED)
+    damaged = records.where(F.col(DAMAGED).isNotNull()).select(F.col(DAMAGED).alias("record"))
+    return conform(intact, RAW_SCHEMAS[name], OPTIONAL_COLUMNS.get(name), lenient=True), damaged
