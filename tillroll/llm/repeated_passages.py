@@ -18,6 +18,9 @@ after as many bytes as the search is deep, so common prefixes come out in
 increasing order.  The search stops at ``least``: suffixes not parted until
 then share that many bytes.
 
+Texts, regions and windows are told apart by 128-bit hashes; with 64 bits, a
+large corpus would hold different ones that look equal.
+
 Keys that very many regions share are spread over several tasks.  Each task
 passes on the hash of one of every set of equal windows there, with or without
 a partner, and windows whose hash comes from several places are repeats too.
@@ -76,23 +79,24 @@ def _listed(docs: DataFrame, least: int) -> DataFrame:
                 data = every[bounds[first] : bounds[last]]
                 text, start, stop, anchor = regions(data, bounds[first : last + 1] - bounds[first], least)
                 raw, digest = data.tobytes(), xxhash.xxh3_64_intdigest
-                rows = zip(start.tolist(), (stop + least).tolist(), anchor.tolist())
-                hashes = np.array(
+                rows = list(zip(start.tolist(), (stop + least).tolist(), anchor.tolist()))
+                whole = pa.array([xxhash.xxh3_128_digest(raw[a:b]) for a, b, _ in rows], pa.binary())
+                keys = np.array(
                     [
-                        (digest(raw[a:b]), digest(raw[p - side : p + ANCHOR], 1) if p - side >= a else 0, digest(raw[p : p + ANCHOR + side], 2) if p + ANCHOR + side <= b else 0)
+                        (digest(raw[p - side : p + ANCHOR], 1) if p - side >= a else 0, digest(raw[p : p + ANCHOR + side], 2) if p + ANCHOR + side <= b else 0)
                         for a, b, p in rows
                     ],
                     np.uint64,
-                ).reshape(-1, 3).view(np.int64)
+                ).reshape(-1, 2).view(np.int64)
                 own = pa.array(text + first)
                 offset = bounds[first : last + 1][text] - bounds[first]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(own), batch.column(1).take(own), pa.array(start - offset), pa.array(stop + least - offset), *(pa.array(h.copy()) for h in hashes.T)],
+                    [batch.column(0).take(own), batch.column(1).take(own), pa.array(start - offset), pa.array(stop + least - offset), whole, *(pa.array(k.copy()) for k in keys.T)],
                     ["blob", "doc_id", "start", "end", "whole", "left", "right"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("blob", "doc_id", "text").mapInArrow(found, f"blob long, doc_id {kind}, start long, end long, whole long, left long, right long")
+    return docs.select("blob", "doc_id", "text").mapInArrow(found, f"blob binary, doc_id {kind}, start long, end long, whole binary, left long, right long")
 
 
 def sorted_suffixes(symbols: np.ndarray, least: int) -> np.ndarray:
@@ -206,7 +210,7 @@ def _compared(cut: DataFrame, least: int) -> DataFrame:
         spread = np.flatnonzero(table["spread"].to_numpy(zero_copy_only=False)[piece])
         one = spread[np.r_[True, group[spread[1:]] != group[spread[:-1]]][: len(spread)]]  # of each set of equals
         open_piece, open_at = piece[one], at[one]
-        hashes = [xxhash.xxh3_64_intdigest(pieces[p][a : a + least]) for p, a in zip(open_piece.tolist(), open_at.tolist())]
+        hashes = [xxhash.xxh3_128_digest(pieces[p][a : a + least]) for p, a in zip(open_piece.tolist(), open_at.tolist())]
         piece_again, at_again = piece[again], at[again]
         order = np.lexsort((at_again, piece_again))
         piece_again, at_again = piece_again[order], at_again[order]
@@ -216,12 +220,11 @@ def _compared(cut: DataFrame, least: int) -> DataFrame:
         rows = np.concatenate((owner, open_piece))
         begin = start[rows] + np.concatenate((first, open_at))
         end = start[rows] + np.concatenate((stop, open_at + least))
-        window = pa.array(np.array(hashes, np.uint64).view(np.int64))
         return pa.RecordBatch.from_arrays(
-            [pa.array(blob[rows]), pa.array(begin), pa.array(end), pa.concat_arrays([pa.nulls(len(owner), pa.int64()), window])], ["blob", "start", "end", "window"]
+            [pa.array(blob[rows], pa.binary()), pa.array(begin), pa.array(end), pa.array([None] * len(owner) + hashes, pa.binary())], ["blob", "start", "end", "window"]
         )
 
-    return cut.repartition("key", "part").sortWithinPartitions("key", "part").mapInArrow(searched, "blob long, start long, end long, window long")
+    return cut.repartition("key", "part").sortWithinPartitions("key", "part").mapInArrow(searched, "blob binary, start long, end long, window binary")
 
 
 def _stretches(docs: DataFrame, least: int) -> DataFrame:
@@ -235,7 +238,7 @@ def _stretches(docs: DataFrame, least: int) -> DataFrame:
     shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("copies").alias("fewest")).where("n > 1 and fewest = 1")
     wanted = keyed.join(stored(shared, "keys"), "key").select(
         "blob", "doc_id", "start", "end", "copies", "key",
-        F.pmod("whole", F.ceil(F.col("n") / SPREAD_REGIONS)).alias("part"), (F.col("n") > SPREAD_REGIONS).alias("spread"),
+        F.pmod(F.xxhash64("whole"), F.ceil(F.col("n") / SPREAD_REGIONS)).alias("part"), (F.col("n") > SPREAD_REGIONS).alias("spread"),
     )
     lists = stored(wanted.groupBy("blob", "doc_id").agg(F.collect_list(F.struct("start", "end", "copies", "key", "part", "spread")).alias("wanted")), "wanted")
     same = [docs.blob == lists.blob, docs.doc_id.eqNullSafe(lists.doc_id)]
@@ -260,7 +263,7 @@ def remove_repeats(docs: DataFrame, least: int = 400, id_column: str = "doc_id",
     of its text.  Other columns are not read.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    rows = docs.select(F.col(id_column).alias("doc_id"), text.alias("text")).withColumn("blob", F.xxhash64("text", F.length("text")))
+    rows = docs.select(F.col(id_column).alias("doc_id"), text.alias("text")).withColumn("blob", F.unhex(F.md5("text")))
     spans = stored(_stretches(rows, least), "spans").toDF("__blob", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
