@@ -8,6 +8,8 @@ the words of both sides are compared one by one.
 
 The benchmark side is joined in slices of a fixed number of rows, each small
 enough to send to every executor; texts are never shuffled.
+
+Quotes may be short: a stretch of :data:`LEAST` words around the hit is enough.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from tillroll.session import stored
 # Places of a window that count ("1"); each looks at five words.
 MASKS = ("11111", "1101011", "1011000101", "110010011")
 SLICE_ROWS = 1 << 17
-MARGIN = 8  # words compared on either side of a window
+LEAST = 13  # words in a row that a passage needs, or the whole item if it is shorter
+MARGIN = LEAST - 5  # words compared on either side of a window
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
 
 
@@ -71,9 +74,10 @@ def overlaps(
     """``(doc_id, item_id, similarity, at)`` for each text and benchmark item that share a passage.
 
     Around a hit, up to ``MARGIN`` words on either side of the window are
-    compared place by place, as far as the item goes; at least ``similarity``
-    of them must be equal.  The best such place is returned, ``at`` being its
-    first word.  Null and empty texts overlap with nothing, and neither do
+    compared place by place, as far as the item goes.  In some stretch of
+    ``LEAST`` places in a row, or in all if the item has fewer, at least
+    ``similarity`` of the words must be equal.  The best hit is returned,
+    ``at`` being the first word of its window.  Null and empty texts overlap with nothing, and neither do
     items of fewer than five words, which are too short to tell from chance.
     Repeated rows are reported once.  Other columns are not read.
     """
@@ -88,8 +92,10 @@ def overlaps(
         return texts.join(F.broadcast(part), "seed", "left_semi").select("seed", "doc_id", "at", *_around("found"))
 
     # Both sides show the words from MARGIN before the window on, so equal places lie side by side.
-    same = F.zip_with("expected", "found", lambda a, b: F.when(a == b, 1).otherwise(0))
-    equal = F.aggregate(same, F.lit(0), lambda total, one: total + one) / F.size(F.array_compact("expected"))
+    same = F.array_compact(F.zip_with("expected", "found", lambda a, b: F.when(a.isNotNull(), F.when(a == b, 1).otherwise(0))))
+    length = F.least(F.lit(LEAST), F.size(same))
+    stretches = F.transform(F.sequence(F.lit(1), F.size(same) - length + 1), lambda i: F.aggregate(F.slice(same, i, length), F.lit(0), lambda total, one: total + one))
+    equal = F.array_max(stretches) / length
     hits = reduce(DataFrame.union, map(met, range(slices))).join(seeds, "seed").withColumn("similarity", equal)
     hits = hits.where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("at")).alias("at"))).alias("best")
