@@ -30,13 +30,19 @@ def test_disguises_are_found_where_they_stand():
     cases = {
         "write to jan.doe (at) example (dot) com today": ("email", "jan.doe (at) example (dot) com"),
         "jane at mail dot example dot org": ("email", "jane at mail dot example dot org"),
+        "mail anna at example dot se today": ("email", "anna at example dot se"),
+        "or anna at example dot museum": ("email", "anna at example dot museum"),
         "by jаn@exаmple.com": ("email", "jаn@exаmple.com"),  # Cyrillic а
         "call plus four nine three zero one two three four five": ("phone", "plus four nine three zero one two three four five"),
     }
     for text, (kind, source) in cases.items():
         known = pd.plain(text)
         assert source in [text[s.start : s.end] for s in known + pd.disguised(text, known) if s.kind == kind], text
-    for clean in ("we met at the house. Then one or two left", "look at that dot on the wall", "Привет, это обычный текст."):
+    everyday = (
+        "we met at the house. Then one or two left", "look at that dot on the wall", "Привет, это обычный текст.", "Look at the dot product of both",
+        "we stopped at every dot along the line", "she left at noon. A dot remained", "at last dot and dash were sent", "point at a dot near you",
+    )
+    for clean in everyday:
         assert pd.disguised(clean, pd.plain(clean)) == []
 
 

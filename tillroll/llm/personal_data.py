@@ -32,12 +32,14 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOOKALIKES = dict(zip("абвгеіјкмнорсѕтухАВЕІЈКМНОРСЅТУХαινορτυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "a6BreijkmhopcstyxABEIJKMHOPCSTYXaivoptuABEZHIKMNOPTYX"))
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 DISGUISED_DOT = r"(?:\s+dot\s+|\s*[(\[{<]\s*dot\s*[)\]}>]\s*)"
-# A bare "at" is an everyday word; it counts only before a name that ends in a disguised dot and one of these.
-ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|us|uk|de|fr|es|it|ch|nl|at"
+# A bare "at" is an everyday word; it counts only before a name with a disguised dot and an ending.  "At the dot" and
+# "dot and" are no addresses, so neither such a name nor such an ending counts.
+NO_NAME = r"(?!(?:the|an?|this|that|these|those|each|every|any|some|one|my|your|his|her|its|our|their)\s)"
+ENDING = r"(?!(?:the|and|or|of|was|were|are|with|for|from|that|this|then|when|which)(?!\w))[a-z]{2,}"
 # White space before a sign is taken from its start only, so long runs of it are read once.
 REWRITTEN = re.compile(
     r"(?:(?<!\s)\s+)?[(\[{<]\s*(?:(?P<at>at)|(?P<dot>dot))\s*[)\]}>]\s*"
-    rf"|(?<!\s)\s+(?P<plain_at>at)\s+(?=[\w.-]+(?:{DISGUISED_DOT}[\w.-]+)*?{DISGUISED_DOT}(?:{ENDINGS})(?!\w))|(?<!\s)\s+(?P<plain_dot>dot)\s+"
+    rf"|(?<!\s)\s+(?P<plain_at>at)\s+(?={NO_NAME}[\w.-]+(?:{DISGUISED_DOT}[\w.-]+)*?{DISGUISED_DOT}{ENDING}(?!\w))|(?<!\s)\s+(?P<plain_dot>dot)\s+"
     rf"|(?<![^\W_])(?P<digit>{'|'.join(DIGIT_WORDS)})(?![^\W_])|(?<![^\W_])(?P<plus>plus)\s+(?={'|'.join(DIGIT_WORDS)}|[0-9])"
     r"|(?P<foreign>[Ͱ-ӿ！-～])",
     re.IGNORECASE,
