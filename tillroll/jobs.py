@@ -681,23 +681,22 @@ def customer_detail_history(
 
 
 def load_with_corrections(spark: SparkSession, data_dir: str, corrections: DataFrame, target: str | None = None) -> DataFrame:
-    """Loads the exports with corrected dates and amounts, and returns the stored transactions.
+    """Replaces the stored transactions by those of the exports with corrected dates and amounts, and returns them.
 
     ``corrections`` has ``row_pos``, ``date`` and ``amount`` as text; they are
-    stored beside the tables, and the export stays as it is.  Rows that are
+    stored beside the table, and the export stays as it is.  Rows that are
     still rejected go to the table ``quarantine``.  The result tells each row's
-    place in the export, and whether it was corrected.
+    place in the export, and whether it was corrected.  A corrected sale
+    without an id is kept like any other.
     """
     store = TableStore(spark, target or run_folder(spark, "load_with_corrections"))
     store.replace("corrections", corrections)
     corrections = store.read("corrections")
     raw_c, raw_p, raw_t = _raw(spark, data_dir)
     fixed = corrected(raw_t, corrections)
-    run_load(spark, store, raw_c, raw_p, fixed, load_time=run_time())
-    store.replace("quarantine", quarantine.rejected_rows(raw_c, raw_p, fixed))
-    # A stored transaction is the first row of its id that passes the date rules.
-    places = cleaning.transactions_id_unique(fixed).select("transaction_id", "row_pos")
-    loaded = store.read("transactions").drop("created_at").join(places, "transaction_id")
+    loaded = stored(CleanTables.from_raw(raw_c, raw_p, fixed).loaded, "loaded")
+    tables = {"transactions": loading.stamped(loaded, cleaning.TRANSACTION_COLUMNS, run_time()), "quarantine": quarantine.rejected_rows(raw_c, raw_p, fixed)}
+    store.publish([store.stage(name, rows) for name, rows in tables.items()])
     return loaded.join(corrections.select("row_pos", F.lit(True).alias("corrected")), "row_pos", "left").select(
         *cleaning.TRANSACTION_COLUMNS, "row_pos", F.coalesce("corrected", F.lit(False)).alias("corrected")
     )

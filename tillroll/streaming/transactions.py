@@ -264,7 +264,15 @@ def start_landed(
     reader = spark.readStream.schema(RAW_SCHEMAS[RAW_TRANSACTIONS])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = with_new_ids(reader.parquet(landing_dir)).writeStream.foreachBatch(process_batch).option("checkpointLocation", checkpoint)
+
+    def process_once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # it is read several times, and would look up its ids each time
+        try:
+            process_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = with_new_ids(reader.parquet(landing_dir)).writeStream.foreachBatch(process_once).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if processing_time is None else writer.trigger(processingTime=processing_time)
     before = spark.conf.get(STATE_STORE, None)
     spark.conf.set(STATE_STORE, ROCKSDB)  # a query takes its settings along when it starts
