@@ -5,6 +5,9 @@ purchase, number of purchases and total spend.  The three values are
 log-scaled, standardised and clustered with Spark ML's distributed k-means
 into ``k`` segments; segments are numbered 1..k by increasing average
 spend.  Customers without purchases form segment 0.
+
+Clustering reads the values many times, so they are stored first and the
+purchases behind them are read once.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import exact_sum
 
 from tillroll.functions.dates import DEFAULT_AS_OF
+from tillroll.session import stored
 
 
 def rfm_features(customers: DataFrame, loaded: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -39,7 +43,7 @@ def rfm_features(customers: DataFrame, loaded: DataFrame, as_of: _dt.date = DEFA
 def rfm_segments(
     customers: DataFrame, loaded: DataFrame, k: int = 4, seed: int = 42, as_of: _dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
-    feats = rfm_features(customers, loaded, as_of)
+    feats = stored(rfm_features(customers, loaded, as_of), "rfm-features")
     buyers = feats.where(F.col("frequency") > 0).select(
         "*",
         F.log1p(F.greatest(F.col("recency_days"), F.lit(0))).alias("__r"),
