@@ -42,6 +42,15 @@ def test_pairs_equal_a_count_of_all_pairs(spark):
         assert found == expected
 
 
+def test_large_baskets_build_few_pairs(spark):
+    """Twelve customers who bought 300 products each cost pairs only where enough of them share a product, in blocks or not."""
+    rows = spark.range(12 * 300).selectExpr("concat('c', id % 12) as customer_id", "(id div 12) + 300 * (id % 12 div 4) as product_id")
+    for least, expected in ((4, 3 * 300 * 299 // 2), (5, 0)):
+        for block in (50, 1000):
+            found = sales.products_bought_together(rows, least, block)
+            assert found.count() == expected == found.where("n_customers = 4 and lift = 3").distinct().count()
+
+
 def test_customers_count_once_in_each_window(spark):
     day = lambda n: dt.date(2024, 1, n)
     bought = spark.createDataFrame([("a", day(1)), ("a", day(1)), ("a", day(3)), ("b", day(3)), ("b", day(12))], "customer_id string, transaction_date date")

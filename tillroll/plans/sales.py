@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.dedup import keep_first
 from tillroll.operators.integrity import keep_referenced, with_parent
 from tillroll.plans.cleaning import customers_email_valid
+from tillroll.session import stored
 from tillroll.sources.store import TableStore
 
 SALES_TABLE = "sales_detail"
@@ -109,35 +111,62 @@ def baskets(loaded: DataFrame) -> DataFrame:
     return loaded.select("customer_id", "product_id").distinct()
 
 
-def products_bought_together(baskets: DataFrame, min_customers: int = 5) -> DataFrame:
+PAIRS_PER_TASK = 2_000_000
+BLOCK_PRODUCTS = 1_000  # of one basket; pairs of larger baskets are built block by block, in several tasks
+
+
+def products_bought_together(baskets: DataFrame, min_customers: int = 5, block: int = BLOCK_PRODUCTS) -> DataFrame:
     """Pairs of products that at least ``min_customers`` baskets hold, with their lift.
 
-    A pair needs at least one basket besides the ``min_customers - 1`` largest.
-    So pairs are built from the other baskets alone, and for those found the
-    largest are looked up.  A customer who bought nearly everything thus costs
-    one row for each product, not one for each pair.  ``baskets`` is read
-    several times and should be a stored table.
+    Each product sets its ``min_customers - 1`` largest baskets aside.  Of the
+    baskets that hold a pair often enough, the smallest is then set aside by
+    neither product, so pairs are built from the other baskets alone.  What was
+    set aside is looked up for those found.  A customer who bought nearly
+    everything thus costs a few rows for each product, not one for each pair.
+    ``baskets`` is read several times and should be a stored table.
     """
     if min_customers < 1:
         raise ValueError("min_customers must be at least 1")
-    sizes = baskets.groupBy("customer_id").count()
-    largest = sizes.orderBy(F.desc("count"), "customer_id").limit(min_customers - 1).select("customer_id", F.lit(True).alias("large"))
-    marked = baskets.join(F.broadcast(largest), "customer_id", "left")  # fewer than min_customers rows
-    goods = marked.groupBy("product_id").agg(
-        F.count("*").alias("n"), F.collect_list(F.when(F.col("large"), F.col("customer_id"))).alias("large_in")
-    ).where(F.col("n") >= min_customers)
-    others = keep_referenced(marked.where("large is null").select("customer_id", "product_id"), {"product_id": goods})
-    first, second = (others.select("customer_id", F.col("product_id").alias(f"product_id_{x}")) for x in "ab")
-    pairs = first.join(second, "customer_id").where("product_id_a < product_id_b").groupBy("product_id_a", "product_id_b").count()
+    # Numbered by size, so the larger number belongs to a basket at least as large.
+    sizes = baskets.groupBy("customer_id").count().orderBy("count").select("customer_id", F.monotonically_increasing_id().alias("basket"))
+    sizes = stored(sizes, "numbered-baskets")
+    held = stored(with_parent(baskets, sizes, "customer_id").select("basket", "product_id"), "held-products")
+    counts = held.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_customers)
+    largest = Window.partitionBy("product_id").orderBy(F.desc("basket"))
+    top = held.withColumn("place", F.row_number().over(largest)).where(F.col("place") <= min_customers)
+    top = top.groupBy("product_id").agg(  # the limit is the largest basket that is not set aside
+        F.min("basket").alias("limit"), F.collect_list(F.when(F.col("place") < min_customers, F.col("basket"))).alias("aside")
+    )
+    goods = stored(counts.join(top, "product_id"), "products")
+    sides = {x: goods.select(*(F.col(c).alias(f"{c}_{x}") for c in ("product_id", "n", "limit", "aside"))) for x in "ab"}
+
+    others = with_parent(held, goods.drop("n"), "product_id").where("basket <= limit")
+    blocks = others.groupBy("basket").agg(F.count("*").alias("left"), F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    others = stored(with_parent(others, blocks, "basket"), "paired-baskets")
+    tasks = 1 + int(others.agg(F.sum("left")).first()[0] or 0) // (2 * PAIRS_PER_TASK)
+    own, every = F.pmod(F.xxhash64("product_id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    keys = ["basket", "block_a", "block_b"]
+    first, second = (
+        others.select("basket", *(F.col(c).alias(f"{c}_{x}") for c in ("product_id", "limit", "aside")), own.alias(f"block_{x}"), every.alias(f"block_{y}")).repartition(tasks, *keys)
+        for x, y in ("ab", "ba")
+    )
+    # A basket that both products set aside holds both.  One that only the first sets aside may hold the second if it is within the second's limit.
+    shared = F.size(F.array_intersect("aside_a", "aside_b"))
+    open_a, open_b = F.expr("filter(aside_a, one -> one <= limit_b)"), F.expr("filter(aside_b, one -> one <= limit_a)")
+    built = first.join(second.hint("merge"), keys).where("product_id_a < product_id_b")
+    built = built.select("product_id_a", "product_id_b", shared.alias("shared"), (F.size(open_a) + F.size(open_b)).alias("open"))
+    pairs = built.groupBy("product_id_a", "product_id_b", "shared", "open").count().withColumn("known", F.col("count") + F.col("shared"))
+    pairs = pairs.where(F.col("known") + F.col("open") >= min_customers).select("product_id_a", "product_id_b", "known")
     for x in "ab":
-        side = goods.select(F.col("product_id").alias(f"product_id_{x}"), F.col("n").alias(f"n_customers_{x}"), F.col("large_in").alias(f"large_{x}"))
-        pairs = with_parent(pairs, side, f"product_id_{x}")
-    all_baskets = sizes.agg(F.count("*").alias("all_baskets"))
-    both = F.col("count") + F.size(F.array_intersect("large_a", "large_b"))
-    counted = pairs.withColumn("n_customers", both.cast("long")).where(F.col("n_customers") >= min_customers)
-    lift = F.col("n_customers").cast("double") * F.col("all_baskets") / (F.col("n_customers_a").cast("double") * F.col("n_customers_b"))
-    return counted.join(F.broadcast(all_baskets)).select(  # one row
-        "product_id_a", "product_id_b", "n_customers", "n_customers_a", "n_customers_b", lift.alias("lift")
+        pairs = with_parent(pairs, sides[x], f"product_id_{x}")
+    pairs = stored(pairs.withColumns({"open_a": open_a, "open_b": open_b}).drop("limit_a", "limit_b", "aside_a", "aside_b"), "product-pairs")
+    asked = (pairs.select("product_id_a", "product_id_b", F.explode(f"open_{x}").alias("basket"), F.col(f"product_id_{y}").alias("product_id")) for x, y in ("ab", "ba"))
+    found = reduce(DataFrame.union, asked).join(held, ["basket", "product_id"], "left_semi").groupBy("product_id_a", "product_id_b").agg(F.count("*").alias("found"))
+    n_both = F.col("known") + F.coalesce("found", F.lit(0))
+    counted = pairs.join(found, ["product_id_a", "product_id_b"], "left").withColumn("n_customers", n_both.cast("long")).where(F.col("n_customers") >= min_customers)
+    lift = F.col("n_customers").cast("double") * F.col("all_baskets") / (F.col("n_a").cast("double") * F.col("n_b"))
+    return counted.join(F.broadcast(sizes.agg(F.count("*").alias("all_baskets")))).select(  # one row
+        "product_id_a", "product_id_b", "n_customers", F.col("n_a").alias("n_customers_a"), F.col("n_b").alias("n_customers_b"), lift.alias("lift")
     )
 
 
