@@ -53,3 +53,25 @@ def test_local_search_empties_bins():
     lengths = [6, 5, 5, 4, 7, 3]
     bins = packing.local_search([[0, 1], [2], [3, 4], [5]], lengths, 15)
     assert len(bins) == 2 and sorted(i for b in bins for i in b) == list(range(6))
+
+
+def test_local_search_reaches_every_bin():
+    """Only the emptiest of many underfull bins has room for the last item."""
+    lengths = [99] * 70 + [60, 10]
+    bins = packing.local_search([[i] for i in range(72)], lengths, 100)
+    assert len(bins) == 71 and sorted(i for b in bins for i in b) == list(range(72))
+
+
+def test_fewest_bins():
+    assert packing.fewest_bins([6, 5, 5, 4, 7, 3], 15) == 2
+    assert packing.fewest_bins([60, 60, 60, 30], 100) == 3
+    assert packing.fewest_bins([50, 50, 51, 10], 100) == 2
+    assert packing.fewest_bins([35] * 6, 100) == 3
+    assert packing.fewest_bins([], 100) == 0
+    rng = random.Random(5)
+    for _ in range(50):
+        lengths = [rng.randint(1, 100) for _ in range(40)]
+        found = packing.best_fit(lengths, 100)
+        searched = packing.local_search(found, lengths, 100)
+        assert packing.fewest_bins(lengths, 100) <= len(searched) <= len(found)
+        assert sorted(i for b in searched for i in b) == list(range(40)) and all(sum(lengths[i] for i in b) <= 100 for b in searched)
