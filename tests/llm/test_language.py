@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.rows import documents, invented, odd_texts
 from tillroll.llm import language
@@ -46,3 +47,17 @@ def test_paths_equal_trying_all(spark):
             return sum(scores[a + i, k] for i, k in enumerate(p)) - 1.5 * sum(x != y for x, y in zip(p, p[1:]))
         best = max(total([n >> i & 1 for i in range(b - a)]) for n in range(1 << (b - a)))
         assert abs(total(path[a:b].tolist()) - best) < 1e-4
+
+
+def test_large_batches_are_labelled_in_parts(spark, monkeypatch):
+    known, rng = model(spark, random.Random(3)), random.Random(4)
+    texts = [invented(rng, 30, "ab"[n % 2] * 2) + "." for n in range(40)] + [None, ""]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(42)), pa.array(texts, pa.string())], ["doc_id", "text"])
+    whole = list(language.labelled_parts(known, batch, 1, 12.0))
+    monkeypatch.setattr(language, "LABELLED_BYTES", 1000)
+    parts = list(language.labelled_parts(known, batch, 1, 12.0))
+    assert len(whole) == 1 and len(parts) > 5
+    assert all(sum(len(t or "") for t in part.column(1).to_pylist()) <= 1000 for part, _ in parts)
+    assert pa.Table.from_batches([part for part, _ in parts]).to_pylist() == batch.to_pylist()
+    for k in range(3):
+        assert [x for _, found in parts for x in found[k].to_pylist()] == whole[0][1][k].to_pylist()
